@@ -19,16 +19,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The Unicode White_Space characters, as trimmed from both ends of a cell.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c) -> Column:
-    """Remove Unicode white space from both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove Unicode white space from both ends (Spark's one-argument trim only removes spaces)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def decimal_numeral(c, drop_commas: bool = False) -> Column:
     """Trimmed text of ``c`` if it is a decimal numeral, else null."""
     s = strip_ws(_col(c))
     if drop_commas:
-        s = F.regexp_replace(s, ",", "")
+        s = F.replace(s, F.lit(","), F.lit(""))
     return F.when(s.rlike(NUMERAL), s)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptrail.functions.parse import strip_ws
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,7 +60,7 @@ def format_date(c, pattern: str) -> Column:
 def first_changed_field(c, empty_label: str = "Otro", null_label: str = "nan") -> Column:
     """Text of a change description before its first ':', trimmed."""
     c = _col(c)
-    head = F.regexp_replace(F.substring_index(c, ":", 1), r"(?U)^\s+|\s+$", "")
+    head = strip_ws(F.substring_index(c, ":", 1))
     return F.when(c.isNull(), F.lit(null_label)).when(head == "", F.lit(empty_label)).otherwise(head)
 
 

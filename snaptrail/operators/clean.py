@@ -8,7 +8,7 @@ with its reason by ``rejected_rows``, so nothing disappears silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,32 +17,25 @@ from snaptrail.operators.joins import broadcast_if_bounded
 from snaptrail.spec import REGISTER, RegisterSpec
 
 
-def footer_bounds(rows: DataFrame, n: int, file_bound: int | None = None) -> DataFrame:
-    """file_path, footer_from: the n-th highest row_no of every file.
+def footer_bounds(rows: DataFrame, n: int) -> DataFrame:
+    """file_path, footer_from: the n-th highest row_no of every file (files with n rows or more).
 
-    Computed with ``n`` partial aggregations over (file_path, row_no) only,
-    each pass skipping the maxima found so far, so no file's rows are ever
-    gathered in one task however large the file.  ``file_bound`` is a proven
-    upper bound of the number of files (it enables broadcasting the per-file
-    table); files with fewer than ``n`` rows are absent.
+    ``row_number() <= n`` over each file is planned as a partial
+    WindowGroupLimit before the shuffle, so every map task sends at most n
+    (file_path, row_no) pairs per file, however large the file.
     """
-    keys = rows.select("file_path", "row_no")
-    bounds = None
-    for _ in range(n):
-        cand = keys
-        if bounds is not None:
-            cand = keys.join(broadcast_if_bounded(bounds, file_bound), "file_path").filter(
-                F.col("row_no") < F.col("footer_from")
-            ).select("file_path", "row_no")
-        bounds = cand.groupBy("file_path").agg(F.max("row_no").alias("footer_from"))
-    return bounds
+    w = Window.partitionBy("file_path").orderBy(F.col("row_no").desc())
+    top = rows.select("file_path", "row_no").withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    return top.groupBy("file_path").agg(F.min("row_no").alias("footer_from"), F.count(F.lit(1)).alias("_k")).filter(
+        F.col("_k") == n
+    ).drop("_k")
 
 
 def with_footer_flag(rows: DataFrame, n: int, file_bound: int | None = None) -> DataFrame:
     """Adds ``_footer``: true for the ``n`` highest row_no rows of each file."""
     if n <= 0:
         return rows.withColumn("_footer", F.lit(False))
-    bounds = footer_bounds(rows, n, file_bound)
+    bounds = footer_bounds(rows, n)
     joined = rows.join(broadcast_if_bounded(bounds, file_bound), "file_path", "left")
     flag = F.col("footer_from").isNull() | (F.col("row_no") >= F.col("footer_from"))
     return joined.withColumn("_footer", flag).drop("footer_from")

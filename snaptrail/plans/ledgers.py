@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.functions.parse import parse_run_date as parse_run_date_expr
+from snaptrail.functions.parse import strip_ws
 from snaptrail.functions.text import display_string as display_expr
 from snaptrail.functions.text import first_changed_field as first_field_expr
 from snaptrail.functions.text import format_amount as format_amount_expr
@@ -291,7 +292,7 @@ def changed_field_counts_any(spark: SparkSession, root: str) -> DataFrame:
     df = changes(spark, root).filter(F.col("description").isNotNull())
     parts = F.split(F.col("description"), r" \| ")
     fields = F.array_distinct(F.transform(
-        parts, lambda p: F.regexp_replace(F.substring_index(p, ":", 1), r"(?U)^\s+|\s+$", "")
+        parts, lambda p: strip_ws(F.substring_index(p, ":", 1))
     ))
     per_row = df.select("ledger_row", F.explode(fields).alias("field"))
     return per_row.groupBy("field").agg(F.count(F.lit(1)).alias("rows"))

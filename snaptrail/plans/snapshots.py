@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from snaptrail.operators.clean import normalize_snapshot
 from snaptrail.operators.enrich import distinct_lookup
 from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.session import work_dir
 from snaptrail.sources.catalog import previous_snapshot, snapshot_catalog
 from snaptrail.sources.tables import read_table
 from snaptrail.spec import REGISTER, RegisterSpec
@@ -87,11 +88,15 @@ class Landing:
             cat = cat.filter(F.col("snapshot_date").isin(list(dates)))
         return cat.select("file_path", "snapshot_date", "version")
 
-    def snapshots(self, dates=None, chosen_only: bool = True) -> DataFrame:
+    def snapshots(self, dates=None, chosen_only: bool = True, materialize: bool = True) -> DataFrame:
         """Normalized rows with snapshot_date (and version) for the given dates (default: all).
 
         For a few dates the chosen file paths are collected (bounded by the
         number of folders) and pushed into the Parquet scan as an IN filter.
+        With ``materialize`` the cleaned rows are written once below the
+        shared work folder and read back, so the several branches of a diff
+        scan the cleaned table instead of re-cleaning the landed rows; the
+        write also cuts the lineage.
         """
         cat = self.catalog
         if chosen_only:
@@ -107,7 +112,12 @@ class Landing:
             bound = self.catalog_size
         dim = broadcast_if_bounded(cat.select("file_path", "snapshot_date", "version"), bound)
         tagged = rows.join(dim, "file_path")
-        return normalize_snapshot(tagged, self.spec, bound)
+        clean = normalize_snapshot(tagged, self.spec, bound)
+        if not materialize:
+            return clean
+        path = work_dir(self.spark, "snapshots")
+        clean.write.parquet(path)
+        return self.spark.read.schema(clean.schema).parquet(path)
 
     def latest_snapshots(self) -> DataFrame:
         cur, prev = self.latest_pair
