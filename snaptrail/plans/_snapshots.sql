@@ -70,14 +70,24 @@ prev AS (SELECT * EXCLUDE (snapshot_date) FROM snaps WHERE snapshot_date = (SELE
 first_cur AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY programme_code ORDER BY file_path, row_no) AS rn FROM cur) WHERE rn = 1
 ),
-first_prev AS (
-  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY programme_code ORDER BY file_path, row_no) AS rn FROM prev) WHERE rn = 1
-),
-modified AS (
-  SELECT c.*,
+pairs AS (
+  SELECT run_date, previous_date FROM (
+    SELECT snapshot_date AS run_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+    FROM (SELECT DISTINCT snapshot_date FROM catalog)
+  ) WHERE previous_date IS NOT NULL
+),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date, programme_code ORDER BY file_path, row_no) AS rn FROM snaps
+  ) WHERE rn = 1
+),
+modified_all AS (
+  SELECT pr.run_date, c.* EXCLUDE (snapshot_date),
     p.modality AS modality_prev, p.credits AS credits_prev, p.tuition AS tuition_prev,
     p.municipality AS municipality_prev, p.degree_level AS degree_level_prev
-  FROM first_cur c JOIN first_prev p USING (programme_code)
+  FROM pairs pr
+  JOIN firsts c ON c.snapshot_date = pr.run_date
+  JOIN firsts p ON p.snapshot_date = pr.previous_date AND p.programme_code = c.programme_code
   WHERE coalesce(c.modality, '') <> coalesce(p.modality, '')
      OR c.credits IS DISTINCT FROM p.credits
      OR c.tuition IS DISTINCT FROM p.tuition
@@ -92,7 +102,7 @@ texts AS (
     coalesce(regexp_replace(regexp_replace(CAST(m.tuition_prev AS VARCHAR), '(\.[0-9]*?)0+$', '\1'), '\.$', ''), 'nan') AS o3,
     coalesce(m.municipality, 'nan') AS n4, coalesce(m.municipality_prev, 'nan') AS o4,
     coalesce(m.degree_level, 'nan') AS n5, coalesce(m.degree_level_prev, 'nan') AS o5
-  FROM modified m
+  FROM modified_all m
 ),
 stripped AS (
   SELECT * EXCLUDE (n1, o1, n2, o2, n3, o3, n4, o4, n5, o5),
@@ -113,23 +123,30 @@ described AS (
 lookup_pairs AS (
   SELECT detailed_field, division, min(row_no) AS lookup_row FROM field_divisions GROUP BY detailed_field, division
 ),
-changes AS (
-  SELECT 'added' AS kind, (SELECT d FROM cur_date) AS run_date, 'Activo' AS status, c.*,
+changes_all AS (
+  SELECT 'added' AS kind, pr.run_date, 'Activo' AS status, c.* EXCLUDE (snapshot_date),
          NULL::VARCHAR AS modality_prev, NULL::INTEGER AS credits_prev, NULL::DECIMAL(18,2) AS tuition_prev,
          NULL::VARCHAR AS municipality_prev, NULL::VARCHAR AS degree_level_prev, NULL::VARCHAR AS description
-  FROM cur c WHERE programme_code NOT IN (SELECT programme_code FROM prev)
+  FROM pairs pr JOIN snaps c ON c.snapshot_date = pr.run_date
+  WHERE NOT EXISTS (SELECT 1 FROM snaps q WHERE q.snapshot_date = pr.previous_date AND q.programme_code = c.programme_code)
   UNION ALL
-  SELECT 'removed', (SELECT d FROM cur_date), 'Inactivo', p.*,
-         NULL, NULL, NULL, NULL, NULL, NULL
-  FROM prev p WHERE programme_code NOT IN (SELECT programme_code FROM cur)
+  SELECT 'removed', pr.run_date, 'Inactivo', p.* EXCLUDE (snapshot_date), NULL, NULL, NULL, NULL, NULL, NULL
+  FROM pairs pr JOIN snaps p ON p.snapshot_date = pr.previous_date
+  WHERE NOT EXISTS (SELECT 1 FROM snaps q WHERE q.snapshot_date = pr.run_date AND q.programme_code = p.programme_code)
   UNION ALL
-  SELECT 'modified', (SELECT d FROM cur_date), 'Activo', file_path, row_no, institution_code, institution_name, sector,
+  SELECT 'modified', run_date, 'Activo', file_path, row_no, institution_code, institution_name, sector,
          department, municipality, programme_code, programme_name, modality, credits, duration_periods, period_unit,
          tuition, admission_frequency, registration_date, field_broad, field_narrow, field_detailed, knowledge_area,
          degree_level, modality_prev, credits_prev, tuition_prev, municipality_prev, degree_level_prev, description
   FROM described
 ),
-enriched AS (
+changes AS (
+  SELECT * FROM changes_all WHERE run_date = (SELECT d FROM cur_date)
+),
+enriched_all AS (
   SELECT ch.*, coalesce(lp.division, 'Sin clasificar') AS division, lp.lookup_row
-  FROM changes ch LEFT JOIN lookup_pairs lp ON ch.field_detailed IS NOT DISTINCT FROM lp.detailed_field
+  FROM changes_all ch LEFT JOIN lookup_pairs lp ON ch.field_detailed IS NOT DISTINCT FROM lp.detailed_field
+),
+enriched AS (
+  SELECT * FROM enriched_all WHERE run_date = (SELECT d FROM cur_date)
 )

@@ -91,7 +91,17 @@ def programme_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def changes_by_division_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per archived run, division and kind: change rows and distinct programmes."""
+    land, snaps, pairs = history_inputs(spark, root)
+    ch = enriched_history(land, snaps, pairs)
+    return ch.groupBy("run_date", "division", "kind").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct(SPEC.key).alias("programmes")
+    )
+
+
 __all__ = [
+    "changes_by_division_history",
     "KINDS", "diff_history", "late_files", "previous_snapshot", "programme_lifecycle",
     "run_summary_history", "snapshot_balance", "snapshot_catalog",
 ]

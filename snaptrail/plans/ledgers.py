@@ -395,3 +395,8 @@ def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
         ("removed_department", F.col("department"), 12, rem),
     ])
     return latest.unionByName(lrc).unionByName(totals).unionByName(tops)
+
+
+def removed_report(spark: SparkSession, root: str) -> DataFrame:
+    """Removed page data: the same sections as the added page, over the removed ledger."""
+    return added_removed_report(spark, root, kind="removed")

@@ -9,8 +9,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package the same way the driver does.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
     ckpt = tempfile.mkdtemp(prefix="snaptrail-test-")
     s = (
         SparkSession.builder.master("local[4]")
