@@ -298,10 +298,15 @@ def changed_field_counts_any(spark: SparkSession, root: str) -> DataFrame:
     return per_row.groupBy("field").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def filter_changed_field(spark: SparkSession, root: str, field: str = "tuition") -> DataFrame:
-    """Modified rows whose first changed field is ``field``."""
+def filter_changed_field(spark: SparkSession, root: str, field: str = "tuition", first_only: bool = True) -> DataFrame:
+    """Modified rows whose first changed field is ``field`` (or, with ``first_only`` off, any listed field)."""
     df = changes(spark, root)
-    return df.filter(first_field_expr("description") == field).select("ledger_row", "programme_code", "description")
+    if first_only:
+        cond = first_field_expr("description") == field
+    else:
+        parts = F.split(F.col("description"), r" \| ")
+        cond = F.exists(parts, lambda p: strip_ws(F.substring_index(p, ":", 1)) == field)
+    return df.filter(F.coalesce(cond, F.lit(False))).select("ledger_row", "programme_code", "description")
 
 
 def before_after_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from snaptrail.functions.parse import parse_number as parse_number_expr
 from snaptrail.functions.text import composite_key as composite_key_expr
 from snaptrail.operators import clean, diff, enrich
 from snaptrail.plans.snapshots import Landing
+from snaptrail.session import work_dir
 from snaptrail.spec import REGISTER
 
 SPEC = REGISTER
@@ -242,7 +243,15 @@ def digest(changes: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def run_digest(spark: SparkSession, root: str) -> DataFrame:
-    """Per-kind digest of the latest run: count, first ten changes and how many more."""
+def run_digest(spark: SparkSession, root: str, attachments: str | None = None) -> DataFrame:
+    """Per-kind digest of the latest run: count, first ten changes and how many more.
+
+    The full change rows of every kind are written as CSV attachments under
+    ``attachments`` (one folder per kind), as sent along with the digest.
+    """
     land, snaps, pairs = _pair(spark, root)
-    return digest(enriched_changes(land, snaps, pairs))
+    changes = enriched_changes(land, snaps, pairs)
+    staged = f"{attachments or work_dir(spark, 'digest')}"
+    rows = changes.select(*diff.change_columns(SPEC), "division")
+    rows.write.mode("error").partitionBy("kind").option("header", True).csv(f"{staged}/changes")
+    return digest(changes)

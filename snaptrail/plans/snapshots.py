@@ -17,18 +17,26 @@ from snaptrail.operators.clean import normalize_snapshot
 from snaptrail.operators.enrich import distinct_lookup
 from snaptrail.operators.joins import broadcast_if_bounded
 from snaptrail.session import work_dir
-from snaptrail.sources.catalog import previous_snapshot, snapshot_catalog
+from snaptrail.sources.archive import archived_catalog, read_archive
+from snaptrail.sources.catalog import snapshot_catalog
 from snaptrail.sources.tables import read_table
 from snaptrail.spec import REGISTER, RegisterSpec
 
 
 class Landing:
-    """The landed tables below one folder, with catalogue and snapshot builders."""
+    """The landed tables below one folder, with catalogue and snapshot builders.
 
-    def __init__(self, spark: SparkSession, root: str, spec: RegisterSpec = REGISTER):
+    With ``archive`` (a folder written by ``sources.archive.ingest``) snapshots
+    are read from the typed archive, pruned to the wanted snapshot_date
+    partitions, instead of being cleaned again from the landed rows: the way
+    to run history jobs over a large register.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: RegisterSpec = REGISTER, archive: str | None = None):
         self.spark = spark
         self.root = root
         self.spec = spec
+        self.archive = archive
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -43,6 +51,8 @@ class Landing:
 
     @property
     def catalog(self) -> DataFrame:
+        if self.archive:
+            return archived_catalog(self.spark, self.archive)
         return snapshot_catalog(self.files)
 
     @property
@@ -50,14 +60,20 @@ class Landing:
         return distinct_lookup(self.table("field_divisions"))
 
     @cached_property
+    def chosen(self) -> list[tuple]:
+        """(snapshot_date, file_path, version) of every chosen file: one small collect of catalogue rows."""
+        rows = self.catalog.filter("chosen").select("snapshot_date", "file_path", "version").collect()
+        return sorted((r[0], r[1], r[2]) for r in rows)
+
+    @property
     def catalog_size(self) -> int:
-        """Number of catalogued files: the proven bound for per-file tables."""
-        return self.catalog.count()
+        """Number of chosen files: the proven bound for per-file tables."""
+        return len(self.chosen)
 
-    @cached_property
+    @property
     def dates(self) -> list:
-        """Catalogued snapshot dates, ascending (one small collect)."""
-        return [r[0] for r in self.catalog.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+        """Catalogued snapshot dates, ascending (every date has a chosen file)."""
+        return sorted({d for d, _, _ in self.chosen})
 
     @property
     def latest_pair(self) -> tuple:
@@ -69,11 +85,10 @@ class Landing:
 
     def pairs(self, dates=None) -> DataFrame:
         """run_date, previous_date for every date with a predecessor (optionally only ``dates``)."""
-        p = previous_snapshot(self.catalog).filter(F.col("previous_date").isNotNull())
-        p = p.select(F.col("snapshot_date").alias("run_date"), "previous_date")
-        if dates is not None:
-            p = p.filter(F.col("run_date").isin(list(dates)))
-        return p
+        d = self.dates
+        wanted = None if dates is None else set(dates)
+        rows = [(d[i], d[i - 1]) for i in range(1, len(d)) if wanted is None or d[i] in wanted]
+        return self.spark.createDataFrame(rows, "run_date date, previous_date date")
 
     def latest_pairs(self) -> DataFrame:
         cur, prev = self.latest_pair
@@ -98,18 +113,27 @@ class Landing:
         scan the cleaned table instead of re-cleaning the landed rows; the
         write also cuts the lineage.
         """
-        cat = self.catalog
-        if chosen_only:
-            cat = cat.filter("chosen")
+        if self.archive:
+            arc = read_archive(self.spark, self.archive, self.spec)
+            if chosen_only:
+                arc = arc.filter("chosen")
+            if dates is not None:
+                arc = arc.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
+            return arc.drop("chosen")
         rows = self.rows
-        if dates is not None:
-            dates = [d for d in dates if d is not None]
-            cat = cat.filter(F.col("snapshot_date").isin(dates))
-            paths = [r[0] for r in cat.select("file_path").collect()]
-            rows = rows.filter(F.col("file_path").isin(paths))
-            bound = len(paths)
+        if chosen_only:
+            wanted = None if dates is None else {d for d in dates if d is not None}
+            files = [f for f in self.chosen if wanted is None or f[0] in wanted]
+            cat = self.spark.createDataFrame(files, "snapshot_date date, file_path string, version int")
+            if wanted is not None:
+                # The chosen paths (a handful per date) reach the Parquet scan as an IN filter.
+                rows = rows.filter(F.col("file_path").isin([f[1] for f in files]))
+            bound = len(files)
         else:
-            bound = self.catalog_size
+            cat = self.catalog
+            if dates is not None:
+                cat = cat.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
+            bound = None
         dim = broadcast_if_bounded(cat.select("file_path", "snapshot_date", "version"), bound)
         tagged = rows.join(dim, "file_path")
         clean = normalize_snapshot(tagged, self.spec, bound)

@@ -80,6 +80,14 @@ def read_archive(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER)
     return data.join(F.broadcast(chosen), "file_path").select(*cols)
 
 
+def archived_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue of the archived files (same columns as the landing catalogue)."""
+    index = read_index(spark, root)
+    w = Window.partitionBy("folder", "snapshot_date")
+    return index.select("file_path", "folder", "snapshot_date", "version", "landed_at",
+                        (F.col("version") == F.max("version").over(w)).alias("chosen"))
+
+
 def archive_index(spark: SparkSession, root: str) -> DataFrame:
     """file_path, folder, snapshot_date, version, stored_rows of every archived file."""
     index = read_index(spark, root)
