@@ -42,7 +42,7 @@ def decimal_numeral(c, drop_commas: bool = False) -> Column:
 def integer_part(c, to: T.DataType = T.LongType(), drop_commas: bool = False) -> Column:
     """Integer part of a decimal numeral as ``to``; null for anything else or overflow."""
     s = decimal_numeral(c, drop_commas)
-    return F.regexp_extract(s, r"^([0-9]+)", 1).try_cast(to)
+    return F.substring_index(s, ".", 1).try_cast(to)
 
 
 def parse_money(c, to: T.DataType = T.DecimalType(18, 2)) -> Column:
@@ -69,17 +69,12 @@ _DMY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 
 
 def _iso(s: Column, pattern: str) -> Column:
-    return F.when(
-        s.rlike(pattern),
-        _ymd(F.regexp_extract(s, pattern, 1), F.regexp_extract(s, pattern, 2), F.regexp_extract(s, pattern, 3)),
-    )
+    # The shape is checked first; try_to_date then rejects impossible dates.
+    return F.when(s.rlike(pattern), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
 
 
 def _dmy4(s: Column) -> Column:
-    return F.when(
-        s.rlike(_DMY4),
-        _ymd(F.regexp_extract(s, _DMY4, 3), F.regexp_extract(s, _DMY4, 2), F.regexp_extract(s, _DMY4, 1)),
-    )
+    return F.when(s.rlike(_DMY4), F.try_to_date(s, "d/M/yyyy"))
 
 
 def _dmy2(s: Column) -> Column:

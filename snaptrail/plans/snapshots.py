@@ -97,11 +97,21 @@ class Landing:
             return self.spark.createDataFrame([], schema)
         return self.spark.createDataFrame([(cur, prev)], schema)
 
-    def chosen_files(self, dates=None) -> DataFrame:
-        cat = self.catalog.filter("chosen")
-        if dates is not None:
-            cat = cat.filter(F.col("snapshot_date").isin(list(dates)))
-        return cat.select("file_path", "snapshot_date", "version")
+    def landed_rows(self, dates=None) -> tuple[DataFrame, int]:
+        """Raw rows of the chosen files of ``dates`` (default: all) tagged with snapshot_date and version.
+
+        Returns the rows and the number of files, the proven bound for
+        per-file tables.  For given dates the chosen paths (a handful per
+        date) reach the Parquet scan as an IN filter.
+        """
+        wanted = None if dates is None else {d for d in dates if d is not None}
+        files = [f for f in self.chosen if wanted is None or f[0] in wanted]
+        cat = self.spark.createDataFrame(files, "snapshot_date date, file_path string, version int")
+        rows = self.rows
+        if wanted is not None:
+            rows = rows.filter(F.col("file_path").isin([f[1] for f in files]))
+        dim = broadcast_if_bounded(cat.select("file_path", "snapshot_date", "version"), len(files))
+        return rows.join(dim, "file_path"), len(files)
 
     def snapshots(self, dates=None, chosen_only: bool = True, materialize: bool = True) -> DataFrame:
         """Normalized rows with snapshot_date (and version) for the given dates (default: all).
@@ -120,22 +130,13 @@ class Landing:
             if dates is not None:
                 arc = arc.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
             return arc.drop("chosen")
-        rows = self.rows
         if chosen_only:
-            wanted = None if dates is None else {d for d in dates if d is not None}
-            files = [f for f in self.chosen if wanted is None or f[0] in wanted]
-            cat = self.spark.createDataFrame(files, "snapshot_date date, file_path string, version int")
-            if wanted is not None:
-                # The chosen paths (a handful per date) reach the Parquet scan as an IN filter.
-                rows = rows.filter(F.col("file_path").isin([f[1] for f in files]))
-            bound = len(files)
+            tagged, bound = self.landed_rows(dates)
         else:
             cat = self.catalog
             if dates is not None:
                 cat = cat.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
-            bound = None
-        dim = broadcast_if_bounded(cat.select("file_path", "snapshot_date", "version"), bound)
-        tagged = rows.join(dim, "file_path")
+            tagged, bound = self.rows.join(cat.select("file_path", "snapshot_date", "version"), "file_path"), None
         clean = normalize_snapshot(tagged, self.spec, bound)
         if not materialize:
             return clean
