@@ -11,8 +11,14 @@ consumes manifest entries (one per landed workbook) and, in each micro-batch,
    changed (a new date, a late file that becomes some date's predecessor, a
    higher version of a date) and writes it as a new *epoch* of that run date.
 
-Results are read as the latest epoch of every run date, so superseded change
-sets never show and nothing is deleted or overwritten.  A micro-batch that is
+4. when start ledgers are given, rewrites the ledger rows of every restated
+   run date (start rows of that date plus the restated changes, last row per
+   kind, programme and run date) as the same new epoch.  A ledger row's
+   identity includes its run date, so a run's rows live only under its own
+   date and restating a run restates its ledger rows.
+
+Results and ledgers are read as the latest epoch of every run date, so
+superseded rows never show and nothing is deleted or overwritten.  A micro-batch that is
 replayed after a failure rewrites the same (run_date, epoch) partitions with
 the same rows, and the Structured Streaming checkpoint makes a restarted
 stream continue after the last committed batch.
@@ -27,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snaptrail.operators import diff, enrich
 from snaptrail.operators.clean import normalize_snapshot
 from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.plans.monitor import LEDGER_COLUMNS, dedup, merge
 from snaptrail.sources.catalog import previous_snapshot, snapshot_catalog
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.sources.tables import SNAPSHOT_FILES
@@ -35,7 +42,7 @@ from snaptrail.spec import REGISTER, RegisterSpec
 
 def _paths(out: str) -> dict[str, str]:
     out = out.rstrip("/")
-    return {"seen": f"{out}/seen", "changes": f"{out}/changes", "epochs": f"{out}/epochs"}
+    return {"seen": f"{out}/seen", "changes": f"{out}/changes", "epochs": f"{out}/epochs", "ledgers": f"{out}/ledgers"}
 
 
 def signatures(catalog: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def restate(spark: SparkSession, catalog: DataFrame, run_dates: list, rows: Data
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataFrame, lookup_pairs: DataFrame,
-                  out: str, spec: RegisterSpec = REGISTER) -> list:
+                  out: str, spec: RegisterSpec = REGISTER, start_ledgers: DataFrame | None = None) -> list:
     """Absorb one micro-batch of manifest entries; returns the run dates restated."""
     p = _paths(out)
     before = read_ledger(spark, p["seen"], SNAPSHOT_FILES)
@@ -79,11 +86,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataF
     changed = sorted(d for d, s in new_sig.items() if old_sig.get(d) != s)
     if changed:
         cols = [*diff.change_columns(spec), "division"]
-        result = restate(spark, catalog, changed, rows, lookup_pairs, spec).select(*cols).withColumn("epoch", F.lit(epoch))
+        restated = restate(spark, catalog, changed, rows, lookup_pairs, spec)
+        result = restated.select(*cols, "lookup_row").withColumn("epoch", F.lit(epoch))
         prev_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             result.write.mode("overwrite").partitionBy("run_date", "epoch").parquet(p["changes"])
+            if start_ledgers is not None:
+                staged = spark.read.parquet(p["changes"]).filter(F.col("epoch") == epoch)
+                ledger_rows(start_ledgers, staged, changed).withColumn("epoch", F.lit(epoch)).write.mode(
+                    "overwrite").partitionBy("run_date", "epoch").parquet(p["ledgers"])
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev_mode)
         marks = spark.createDataFrame([(d, epoch) for d in changed], "run_date date, epoch long")
@@ -94,13 +106,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataF
     return changed
 
 
+def ledger_rows(start_ledgers: DataFrame, changes: DataFrame, run_dates: list) -> DataFrame:
+    """Ledger rows of the given run dates: start rows of those dates, then the changes; last row wins."""
+    start = start_ledgers.filter(F.col("run_date").isin(run_dates))
+    return merge(start, changes.select(*LEDGER_COLUMNS, "file_path", "row_no", "lookup_row")).select(*LEDGER_COLUMNS)
+
+
 def start(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs: DataFrame, out: str,
-          checkpoint: str, spec: RegisterSpec = REGISTER, files_per_batch: int = 1) -> StreamingQuery:
+          checkpoint: str, spec: RegisterSpec = REGISTER, files_per_batch: int = 1,
+          start_ledgers: DataFrame | None = None) -> StreamingQuery:
     """Start the stream over manifest files under ``manifest_path`` and process what is available."""
     manifests = spark.readStream.schema(SNAPSHOT_FILES).option("maxFilesPerTrigger", files_per_batch).parquet(manifest_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, rows, lookup_pairs, out, spec)
+        process_batch(spark, batch, batch_id, rows, lookup_pairs, out, spec, start_ledgers)
 
     return (manifests.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -115,9 +134,19 @@ def current_changes(spark: SparkSession, out: str, spec: RegisterSpec = REGISTER
     return changes.join(F.broadcast(epochs), ["run_date", "epoch"]).select(*cols)
 
 
+def current_ledgers(spark: SparkSession, out: str, start_ledgers: DataFrame) -> DataFrame:
+    """Ledgers after the stream: start rows of run dates never restated, plus the latest epoch of the others."""
+    p = _paths(out)
+    epochs = spark.read.parquet(p["epochs"]).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
+    restated = spark.read.parquet(p["ledgers"]).join(F.broadcast(epochs), ["run_date", "epoch"]).select(*LEDGER_COLUMNS)
+    untouched = start_ledgers.join(F.broadcast(epochs.select("run_date")), "run_date", "left_anti")
+    return dedup(untouched).select(*LEDGER_COLUMNS).unionByName(restated)
+
+
 def run_monitor_stream(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs: DataFrame, out: str,
-                       checkpoint: str, spec: RegisterSpec = REGISTER, files_per_batch: int = 1) -> DataFrame:
+                       checkpoint: str, spec: RegisterSpec = REGISTER, files_per_batch: int = 1,
+                       start_ledgers: DataFrame | None = None) -> DataFrame:
     """Consume every available manifest file, then return the current change sets."""
-    q = start(spark, manifest_path, rows, lookup_pairs, out, checkpoint, spec, files_per_batch)
+    q = start(spark, manifest_path, rows, lookup_pairs, out, checkpoint, spec, files_per_batch, start_ledgers)
     q.awaitTermination()
     return current_changes(spark, out, spec)
