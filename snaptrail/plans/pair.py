@@ -59,9 +59,11 @@ def rejected_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the latest pair ------------------------------------------------------
 
-def _current(land: Landing, snaps: DataFrame) -> DataFrame:
+def _current_snapshot(spark: SparkSession, root: str) -> tuple[Landing, DataFrame]:
+    """The latest catalogued snapshot alone (only its files are read and cleaned)."""
+    land = Landing(spark, root, SPEC)
     cur, _ = land.latest_pair
-    return snaps.filter(F.col("snapshot_date") == F.lit(cur))
+    return land, land.snapshots([cur] if cur is not None else [])
 
 
 def added_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +92,8 @@ def key_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first(spark: SparkSession, root: str) -> DataFrame:
     """First row of each programme code in source order within the current snapshot."""
-    land, snaps, _ = _pair(spark, root)
-    first = diff.first_rows(_current(land, snaps), SPEC)
+    _, cur = _current_snapshot(spark, root)
+    first = diff.first_rows(cur, SPEC)
     return first.select(*ROW_COLS)
 
 
@@ -132,15 +134,13 @@ def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def composite_key(spark: SparkSession, root: str) -> DataFrame:
     """code-credits fingerprint of every current row."""
-    land, snaps, _ = _pair(spark, root)
-    cur = _current(land, snaps)
+    _, cur = _current_snapshot(spark, root)
     return cur.select(*SPEC.order, composite_key_expr(SPEC.key, SPEC.fingerprint_field).alias("fingerprint"))
 
 
 def preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """First n current rows in source order and how many rows are left over."""
-    land, snaps, _ = _pair(spark, root)
-    cur = _current(land, snaps)
+    _, cur = _current_snapshot(spark, root)
     total = cur.agg(F.count(F.lit(1))).scalar()
     first = cur.select(*SPEC.order, SPEC.key, "programme_name", "institution_name", "degree_level", "municipality")
     top = first.orderBy(*SPEC.order).limit(n)
@@ -218,8 +218,8 @@ def distinct_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_audit(spark: SparkSession, root: str) -> DataFrame:
     """Fields of the current snapshot that the lookup misses (0) or maps more than once (>1)."""
-    land, snaps, _ = _pair(spark, root)
-    return enrich.lookup_audit(_current(land, snaps), land.lookup_pairs, SPEC)
+    land, cur = _current_snapshot(spark, root)
+    return enrich.lookup_audit(cur, land.lookup_pairs, SPEC)
 
 
 def digest(changes: DataFrame, n: int = 10) -> DataFrame:
