@@ -32,11 +32,14 @@ class Landing:
     to run history jobs over a large register.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: RegisterSpec = REGISTER, archive: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, spec: RegisterSpec = REGISTER, archive: str | None = None,
+                 as_of=None):
         self.spark = spark
         self.root = root
         self.spec = spec
         self.archive = archive
+        # Only snapshots dated on or before ``as_of`` exist for this landing (a run as of a past date).
+        self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -51,9 +54,10 @@ class Landing:
 
     @property
     def catalog(self) -> DataFrame:
-        if self.archive:
-            return archived_catalog(self.spark, self.archive)
-        return snapshot_catalog(self.files)
+        cat = archived_catalog(self.spark, self.archive) if self.archive else snapshot_catalog(self.files)
+        if self.as_of is not None:
+            cat = cat.filter(F.col("snapshot_date") <= F.lit(self.as_of))
+        return cat
 
     @property
     def lookup_pairs(self) -> DataFrame:
