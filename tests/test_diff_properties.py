@@ -74,3 +74,18 @@ def test_kinds_are_disjoint_and_codes_balance(spark, a, b):
     assert not (added & removed) and not (added & modified) and not (removed & modified)
     prev_codes, cur_codes = {r[0] for r in a}, {r[0] for r in b}
     assert len(prev_codes) + len(added) - len(removed) == len(cur_codes)
+
+
+def test_result_does_not_depend_on_partitioning(spark, data_root):
+    from snaptrail.plans import pair
+
+    root = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(str, pair.enrich_division(spark, root).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
