@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.functions.parse import parse_run_date
 from snaptrail.functions.text import display_string
+from snaptrail.operators.joins import broadcast_if_bounded
 
 
 def count_by(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
@@ -157,7 +158,8 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         ).alias("_offset"),
     )
     local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.join(F.broadcast(offsets), "_pid").withColumn(
+    # One offset per range: at most ``n`` rows.
+    numbered = ranged.join(broadcast_if_bounded(offsets, n), "_pid").withColumn(
         name, F.col("_offset") + F.row_number().over(local)
     )
     return numbered.drop("_pid", "_offset")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.operators.clean import normalize_snapshot, rejected_rows
-from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.operators.joins import broadcast_if_bounded, checked_broadcast
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.spec import REGISTER, RegisterSpec
 
@@ -51,7 +51,7 @@ def ingest(spark: SparkSession, catalog: DataFrame, rows: DataFrame, root: str,
     if not touched:
         return 0
     parts = spark.createDataFrame(touched, "snapshot_date date, version int")
-    files = catalog.join(F.broadcast(parts), ["snapshot_date", "version"]).select("file_path", "snapshot_date", "version")
+    files = catalog.join(broadcast_if_bounded(parts, len(touched)), ["snapshot_date", "version"]).select("file_path", "snapshot_date", "version")
     n_files = files.count()
     dim = broadcast_if_bounded(files, n_files)
     tagged = rows.join(dim, "file_path")
@@ -77,7 +77,7 @@ def read_archive(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER)
     chosen = index.select("file_path", (F.col("version") == F.max("version").over(w)).alias("chosen"))
     data = spark.read.parquet(p["data"])
     cols = ["snapshot_date", "version", "chosen", *spec.order, *spec.names]
-    return data.join(F.broadcast(chosen), "file_path").select(*cols)
+    return data.join(checked_broadcast(chosen), "file_path").select(*cols)
 
 
 def archived_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -125,21 +125,29 @@ def start(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs
             .trigger(availableNow=True).start())
 
 
+def epoch_dates(epochs: DataFrame) -> list:
+    """The run dates that have an epoch (a small collect: one value per run date)."""
+    return [r[0] for r in epochs.select("run_date").collect()]
+
+
 def current_changes(spark: SparkSession, out: str, spec: RegisterSpec = REGISTER) -> DataFrame:
     """The latest epoch of every run date's change set."""
     p = _paths(out)
     epochs = spark.read.parquet(p["epochs"]).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
     changes = spark.read.parquet(p["changes"])
     cols = [*diff.change_columns(spec), "division"]
-    return changes.join(F.broadcast(epochs), ["run_date", "epoch"]).select(*cols)
+    # One row per run date: a table as small as the catalogue's dates.
+    return changes.join(broadcast_if_bounded(epochs, len(epoch_dates(epochs))), ["run_date", "epoch"]).select(*cols)
 
 
 def current_ledgers(spark: SparkSession, out: str, start_ledgers: DataFrame) -> DataFrame:
     """Ledgers after the stream: start rows of run dates never restated, plus the latest epoch of the others."""
     p = _paths(out)
     epochs = spark.read.parquet(p["epochs"]).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
-    restated = spark.read.parquet(p["ledgers"]).join(F.broadcast(epochs), ["run_date", "epoch"]).select(*LEDGER_COLUMNS)
-    untouched = start_ledgers.join(F.broadcast(epochs.select("run_date")), "run_date", "left_anti")
+    n = len(epoch_dates(epochs))
+    restated = spark.read.parquet(p["ledgers"]).join(broadcast_if_bounded(epochs, n), ["run_date", "epoch"])
+    restated = restated.select(*LEDGER_COLUMNS)
+    untouched = start_ledgers.join(broadcast_if_bounded(epochs.select("run_date"), n), "run_date", "left_anti")
     return dedup(untouched).select(*LEDGER_COLUMNS).unionByName(restated)
 
 
