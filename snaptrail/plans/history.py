@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.operators import diff, enrich
-from snaptrail.plans.pair import KINDS, SPEC, summarize
+from snaptrail.plans.pair import SPEC, summarize
 from snaptrail.plans.snapshots import Landing
 from snaptrail.sources import catalog as cat
 
@@ -98,10 +98,3 @@ def changes_by_division_history(spark: SparkSession, root: str) -> DataFrame:
     return ch.groupBy("run_date", "division", "kind").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct(SPEC.key).alias("programmes")
     )
-
-
-__all__ = [
-    "changes_by_division_history",
-    "KINDS", "diff_history", "late_files", "previous_snapshot", "programme_lifecycle",
-    "run_summary_history", "snapshot_balance", "snapshot_catalog",
-]
