@@ -59,7 +59,7 @@ def typed_columns(spec: RegisterSpec = REGISTER) -> list:
         c = F.col(name)
         if name == spec.key:
             e = integer_part(c)
-        elif name == spec.fingerprint_field:
+        elif name in spec.zero_defaults:
             # Missing or unreadable counts default to 0.
             e = F.coalesce(integer_part(c, dtype, drop_commas=True), F.lit(0).cast(dtype))
         elif isinstance(dtype, T.DecimalType):

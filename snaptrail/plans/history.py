@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.operators import diff, enrich
+from snaptrail.operators import clean, diff, enrich
+from snaptrail.operators.joins import checked_broadcast
 from snaptrail.plans.pair import SPEC, summarize
 from snaptrail.plans.snapshots import Landing
 from snaptrail.sources import catalog as cat
@@ -91,6 +92,15 @@ def programme_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogued snapshot date, version and reason: how many landed rows cleaning dropped."""
+    land = Landing(spark, root, SPEC)
+    files = land.catalog.select("file_path", "snapshot_date", "version")
+    tagged = land.rows.join(checked_broadcast(files), "file_path")
+    bad = clean.rejected_rows(tagged, SPEC)
+    return bad.groupBy("snapshot_date", "version", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def changes_by_division_history(spark: SparkSession, root: str) -> DataFrame:
     """Per archived run, division and kind: change rows and distinct programmes."""
     land, snaps, pairs = history_inputs(spark, root)

@@ -65,7 +65,12 @@ class Landing:
 
     @cached_property
     def chosen(self) -> list[tuple]:
-        """(snapshot_date, file_path, version) of every chosen file: one small collect of catalogue rows."""
+        """(snapshot_date, file_path, version) of every chosen file.
+
+        One collect of catalogue rows: one row per landed workbook, the same
+        order of size as the file listing Spark's own file index keeps on
+        the driver, and never the rows inside the files.
+        """
         rows = self.catalog.filter("chosen").select("snapshot_date", "file_path", "version").collect()
         return sorted((r[0], r[1], r[2]) for r in rows)
 

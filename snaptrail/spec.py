@@ -22,8 +22,10 @@ class RegisterSpec:
     watched: tuple[str, ...]
     # Column that is looked up in the division table.
     lookup_field: str
-    # Column that counts as "credits" in the fingerprint mode.
+    # Column that joins the key in the fingerprint mode.
     fingerprint_field: str
+    # Count columns whose missing or unreadable cells become 0 (so null to 0 is no change).
+    zero_defaults: tuple[str, ...] = ()
     footer_rows: int = 2
     active_label: str = "Activo"
     inactive_label: str = "Inactivo"
@@ -81,4 +83,5 @@ REGISTER = RegisterSpec(
     watched=("modality", "credits", "tuition", "municipality", "degree_level"),
     lookup_field="field_detailed",
     fingerprint_field="credits",
+    zero_defaults=("credits",),
 )
