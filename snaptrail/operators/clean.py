@@ -79,20 +79,30 @@ def normalize_snapshot(rows: DataFrame, spec: RegisterSpec = REGISTER, file_boun
 
     Extra leading columns of ``rows`` (e.g. snapshot_date, version) are kept.
     """
-    extra = [c for c in rows.columns if c not in spec.names and c not in spec.order]
-    kept = with_footer_flag(rows, spec.footer_rows, file_bound).filter(~F.col("_footer"))
-    typed = kept.select(*extra, *spec.order, *typed_columns(spec))
-    return typed.filter(F.col(spec.key).isNotNull())
+    return normalize_flagged(with_footer_flag(rows, spec.footer_rows, file_bound), spec)
 
 
 def rejected_rows(rows: DataFrame, spec: RegisterSpec = REGISTER, file_bound: int | None = None) -> DataFrame:
     """file_path, row_no, reason ('footer' or 'bad_key'), raw_code: rows cleaning drops."""
-    extra = [c for c in rows.columns if c not in spec.names and c not in spec.order]
-    flagged = with_footer_flag(rows, spec.footer_rows, file_bound)
+    return rejected_flagged(with_footer_flag(rows, spec.footer_rows, file_bound), spec)
+
+
+def _extra(df: DataFrame, spec: RegisterSpec) -> list[str]:
+    return [c for c in df.columns if c not in spec.names and c not in spec.order and c != "_footer"]
+
+
+def normalize_flagged(flagged: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """The kept rows of footer-flagged rows, typed (see ``normalize_snapshot``)."""
+    kept = flagged.filter(~F.col("_footer"))
+    typed = kept.select(*_extra(flagged, spec), *spec.order, *typed_columns(spec))
+    return typed.filter(F.col(spec.key).isNotNull())
+
+
+def rejected_flagged(flagged: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """The dropped rows of footer-flagged rows, with their reason (see ``rejected_rows``)."""
     reason = F.when(F.col("_footer"), F.lit("footer")).when(integer_part(spec.key).isNull(), F.lit("bad_key"))
-    return flagged.select(*extra, *spec.order, reason.alias("reason"), F.col(spec.key).alias("raw_code")).filter(
-        F.col("reason").isNotNull()
-    )
+    out = flagged.select(*_extra(flagged, spec), *spec.order, reason.alias("reason"), F.col(spec.key).alias("raw_code"))
+    return out.filter(F.col("reason").isNotNull())
 
 
 def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrail.operators.clean import normalize_snapshot, rejected_rows
+from snaptrail.operators.clean import normalize_flagged, rejected_flagged, with_footer_flag
 from snaptrail.operators.joins import broadcast_if_bounded, checked_broadcast
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.spec import REGISTER, RegisterSpec
@@ -57,12 +57,16 @@ def ingest(spark: SparkSession, catalog: DataFrame, rows: DataFrame, root: str,
     tagged = rows.join(dim, "file_path")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Footers are found once and the flagged rows feed both writes; the
+    # persisted copy is recomputed from its lineage if an executor is lost.
+    flagged = with_footer_flag(tagged, spec.footer_rows, n_files).persist()
     try:
-        clean = normalize_snapshot(tagged, spec, n_files)
+        clean = normalize_flagged(flagged, spec)
         clean.write.mode("overwrite").partitionBy("snapshot_date", "version").parquet(p["data"])
-        bad = rejected_rows(tagged, spec, n_files)
+        bad = rejected_flagged(flagged, spec)
         bad.write.mode("overwrite").partitionBy("snapshot_date", "version").parquet(p["quarantine"])
     finally:
+        flagged.unpersist()
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     added = new_files.count()
     new_files.coalesce(1).write.mode("append").parquet(p["index"])
