@@ -186,8 +186,8 @@ def filtered_count(spark: SparkSession, root: str, selection: dict | None = None
 def search_rows(spark: SparkSession, root: str, query: str = "PÚBLICA") -> DataFrame:
     """Added rows whose joined display text contains the query, ignoring case but not accents."""
     df = entries(spark, root, "added")
-    text = F.lower(F.concat_ws(" ", *[display_expr(c, k) for c, k in _display_cols()]))
-    return analytics.search(df, text, query).select("ledger_row", "programme_code", "programme_name")
+    kept = analytics.search(df, analytics.search_text(_display_cols()), query)
+    return kept.select("ledger_row", "programme_code", "programme_name")
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:

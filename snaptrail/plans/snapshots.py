@@ -74,11 +74,6 @@ class Landing:
         rows = self.catalog.filter("chosen").select("snapshot_date", "file_path", "version").collect()
         return sorted((r[0], r[1], r[2]) for r in rows)
 
-    @property
-    def catalog_size(self) -> int:
-        """Number of chosen files: the proven bound for per-file tables."""
-        return len(self.chosen)
-
     @property
     def dates(self) -> list:
         """Catalogued snapshot dates, ascending (every date has a chosen file)."""
