@@ -69,3 +69,24 @@ def test_historical_analysis_is_its_two_figures(spark, data_root, tmp_path):
     top = {r["division"]: r["value"] for r in got if r["section"] == "modified_top"}
     assert top == {r["division"]: r["programmes"] for r in ledgers.top_by_distinct(spark, root).collect()}
     assert {p.name for p in (tmp_path / "charts").iterdir()} == {"added_removed", "modified_top"}
+
+
+def test_fingerprint_run_labels_the_fingerprint_diff(spark, data_root, tmp_path):
+    from snaptrail.plans import fingerprint
+    from snaptrail.plans.snapshots import Landing
+
+    root = f"{data_root}/sf0.01"
+    run = fingerprint.fingerprint_monitor_run(spark, root, out=str(tmp_path / "fp")).collect()
+    base = fingerprint.diff_by_fingerprint(spark, root).collect()
+    pairs = {}
+    for r in table(data_root, "sf0.01", "field_divisions"):
+        pairs.setdefault(r["detailed_field"], set()).add(r["division"])
+    want = Counter()
+    for r in base:
+        for division in sorted(pairs.get(r["field_detailed"], {None}), key=str):
+            want[(r["kind"], r["file_path"], r["row_no"], division)] += 1
+    assert Counter((r["kind"], r["file_path"], r["row_no"], r["division"]) for r in run) == want
+    land = Landing(spark, root)
+    current = {r[0] for r in land.snapshot(land.latest_pair[0]).select("programme_code").collect()}
+    assert all(r["status"] == ("Activo" if r["programme_code"] in current else "Inactivo") for r in run)
+    assert {r["run_date"] for r in run} == {land.latest_pair[0]}
