@@ -26,6 +26,8 @@ stream continue after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +44,8 @@ from snaptrail.spec import REGISTER, RegisterSpec
 
 def _paths(out: str) -> dict[str, str]:
     out = out.rstrip("/")
-    return {"seen": f"{out}/seen", "changes": f"{out}/changes", "epochs": f"{out}/epochs", "ledgers": f"{out}/ledgers"}
+    return {"seen": f"{out}/seen", "changes": f"{out}/changes", "epochs": f"{out}/epochs", "ledgers": f"{out}/ledgers",
+            "snapshots": f"{out}/snapshots"}
 
 
 def signatures(catalog: DataFrame) -> DataFrame:
@@ -62,8 +65,12 @@ def signatures(catalog: DataFrame) -> DataFrame:
 
 
 def restate(spark: SparkSession, catalog: DataFrame, run_dates: list, rows: DataFrame, lookup_pairs: DataFrame,
-            spec: RegisterSpec = REGISTER) -> DataFrame:
-    """Enriched change rows of the given run dates, from the chosen files of each pair."""
+            spec: RegisterSpec = REGISTER, staging: str | None = None) -> DataFrame:
+    """Enriched change rows of the given run dates, from the chosen files of each pair.
+
+    With ``staging`` the cleaned snapshots are written there once and read
+    back, so the branches of the diff do not clean the landed rows again.
+    """
     pairs = previous_snapshot(catalog).filter(F.col("snapshot_date").isin(run_dates)).select(
         F.col("snapshot_date").alias("run_date"), "previous_date").filter(F.col("previous_date").isNotNull())
     dates = [r[0] for r in pairs.select(F.explode(F.array("run_date", "previous_date"))).distinct().collect()]
@@ -71,6 +78,9 @@ def restate(spark: SparkSession, catalog: DataFrame, run_dates: list, rows: Data
     paths = [r[0] for r in chosen.select("file_path").collect()]
     tagged = rows.filter(F.col("file_path").isin(paths)).join(broadcast_if_bounded(chosen, len(paths)), "file_path")
     snaps = normalize_snapshot(tagged, spec, len(paths))
+    if staging:
+        snaps.write.parquet(staging)
+        snaps = spark.read.schema(snaps.schema).parquet(staging)
     return enrich.enrich(diff.diff(snaps, pairs, spec), lookup_pairs, spec)
 
 
@@ -86,7 +96,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataF
     changed = sorted(d for d, s in new_sig.items() if old_sig.get(d) != s)
     if changed:
         cols = [*diff.change_columns(spec), "division"]
-        restated = restate(spark, catalog, changed, rows, lookup_pairs, spec)
+        # A new staging folder per attempt: a replayed batch never overwrites an earlier attempt's files.
+        staging = f"{p['snapshots']}/{epoch}-{uuid.uuid4().hex[:12]}"
+        restated = restate(spark, catalog, changed, rows, lookup_pairs, spec, staging)
         result = restated.select(*cols, "lookup_row").withColumn("epoch", F.lit(epoch))
         prev_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
