@@ -90,17 +90,29 @@ def align(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) ->
     """First current and first previous row of every key on both sides of each pair.
 
     Current values keep their names; previous values get the ``_prev`` suffix.
+    Every snapshot row is tagged with its roles (current in the run of its
+    date, previous in the run after it: a broadcast table of two rows per
+    pair), and one grouped min over (run_date, key) picks the first row of
+    each role, so the whole alignment is a single, map-side-combined shuffle.
     """
-    firsts = first_rows(snaps, spec)
     p = _pairs(pairs)
-    cur = firsts.join(p.withColumnRenamed("run_date", "snapshot_date"), "snapshot_date").withColumnRenamed(
-        "snapshot_date", "run_date"
+    roles = p.select(F.col("run_date").alias("snapshot_date"), "run_date", F.lit(True).alias("_cur")).unionByName(
+        p.select(F.col("previous_date").alias("snapshot_date"), "run_date", F.lit(False).alias("_cur")))
+    tagged = snaps.join(broadcast_if_bounded(roles, 2 * DATE_BOUND), "snapshot_date")
+    rest = [c for c in snaps.columns if c not in ("snapshot_date", spec.key)]
+    lead = [c for c in spec.order if c in rest]
+    tail = [c for c in rest if c not in lead]
+    packed = F.struct(*lead, *tail)
+    firsts = tagged.groupBy("run_date", spec.key).agg(
+        F.min(F.when(F.col("_cur"), packed)).alias("_c"),
+        F.min(F.when(~F.col("_cur"), packed)).alias("_p"),
     )
-    prev_cols = [c for c in firsts.columns if c not in ("snapshot_date", spec.key)]
-    prev = firsts.select(
-        F.col("snapshot_date").alias("previous_date"), spec.key, *[F.col(c).alias(spec.prev(c)) for c in prev_cols]
+    both = firsts.filter(F.col("_c").isNotNull() & F.col("_p").isNotNull())
+    return both.select(
+        "run_date", spec.key,
+        *[F.col("_c")[c].alias(c) for c in lead + tail],
+        *[F.col("_p")[c].alias(spec.prev(c)) for c in lead + tail],
     )
-    return cur.join(prev, ["previous_date", spec.key])
 
 
 def differs(new: Column, old: Column, dtype: T.DataType) -> Column:
