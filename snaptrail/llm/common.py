@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+import re
+from zlib import crc32
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrail.session import work_dir
 
 
+#: Runs of ASCII letters and digits and of all other scripts, in lower-cased UTF-8.
+WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return WORDS.findall((text or "").lower().encode("utf-8", "replace"))
+
+
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    """A hash above 0 for each word."""
+    return np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hashes of a text's words, without regard to case and punctuation."""
+    return hashes_of(words_of(text))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
