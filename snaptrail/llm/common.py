@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.session import work_dir
-
 
 #: Runs of ASCII letters and digits and of all other scripts, in lower-cased UTF-8.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -34,14 +35,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work folder and read it back.
+def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], object]) -> object | None:
+    """The model that ``fit`` makes of a sample, or None if the sample is empty.
 
-    This cuts the lineage: a lost executor costs one stage, not the whole job.
+    The sample must be bounded: one task holds it, and only the model goes to the
+    driver.
     """
-    path = f"{work_dir(df.sparkSession, name)}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = sample.groupBy(F.lit("sample")).applyInPandas(lambda part: pd.DataFrame({"model": [pickle.dumps(fit(part))]}), "model binary")
+    found = rows.first()
+    return pickle.loads(found["model"]) if found else None
 
 
 def held_out(doc_id: Column) -> Column:

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import stored, table, word_hashes
+from snaptrail.llm.common import table, word_hashes
+from snaptrail.session import stored
 
 #: Word positions that count (1) and that are ignored (0).
 MASKS = ("11111", "111101", "110111", "1101101")

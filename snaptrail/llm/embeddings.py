@@ -15,9 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snaptrail.llm.common import stored, table
+from snaptrail.llm.common import table
 from snaptrail.llm.components import smallest_linked, spanning_links
+from snaptrail.session import stored
 
 THRESHOLD = 0.9
 PASSES = 16
@@ -31,21 +33,31 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def directions(packed: pd.Series) -> np.ndarray:
-    """Unit vectors, one a row, of packed vectors that have the same length."""
-    x = np.stack([np.frombuffer(v, np.float64) for v in packed])
+def pack(vectors: pd.Series) -> pd.Series:
+    """Vectors as bytes, in single precision if they have no more than that."""
+    return vectors.map(lambda v: np.asarray(v).tobytes())
+
+
+def directions(packed: pd.Series, kind: str) -> np.ndarray:
+    """Unit vectors in double precision, one a row, of packed vectors that have the same length."""
+    x = np.stack([np.frombuffer(v, kind) for v in packed]).astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def component_type(vectors: DataFrame) -> str:
+    return "f4" if vectors.schema["vector"].dataType.elementType == T.FloatType() else "f8"
+
+
 def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
     """Each vector (``id``, ``vector``) once for each pass, with its projection signs as ``key``."""
+    kind = component_type(vectors)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            packed = batch["vector"].map(lambda v: np.asarray(v, np.float64).tobytes())
+            packed = pack(batch["vector"])
             for width, rows in packed.groupby(packed.map(len)):
-                x, ids = directions(rows), batch.loc[rows.index, "id"]
+                x, ids = directions(rows, kind), batch.loc[rows.index, "id"]
                 for n in range(passes):
                     planes = np.random.default_rng([n, width]).standard_normal((x.shape[1], 64))
                     key = np.packbits(x @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
@@ -71,6 +83,7 @@ def ranked(rows: DataFrame, *order: str) -> DataFrame:
 
 def neighbour_links(vectors: DataFrame, threshold: float, passes: int, neighbours: int) -> DataFrame:
     """Links ``a``, ``b`` between vectors that are neighbours in a pass and close enough."""
+    kind = component_type(vectors)
     rows = ranked(sort_keys(vectors, passes), "width", "pass", "key", "id")
     # Blocks overlap by the neighbours that the last rows of a block have in the next.
     block = F.floor(F.col("rank") / BLOCK)
@@ -80,7 +93,7 @@ def neighbour_links(vectors: DataFrame, threshold: float, passes: int, neighbour
         rows = rows.sort_values("rank")
         first, second = [], []
         for _, run in rows.groupby(["width", "pass"]):
-            x, ids = directions(run["vector"]), run["id"].to_numpy()
+            x, ids = directions(run["vector"], kind), run["id"].to_numpy()
             for apart in range(1, min(neighbours, len(run) - 1) + 1):
                 near = np.einsum("ij,ij->i", x[:-apart], x[apart:]) >= threshold
                 first.append(ids[:-apart][near])
@@ -100,13 +113,16 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     is cut into parts and every pair of parts is compared by a task of its own;
     small groups share a task.  Only counts leave the tasks, never pairs.
     """
+    kind = component_type(members)
     sizes = stored(members.groupBy(F.col("component_id").alias("_group")).agg(F.count("*").alias("n")).where("n > 1"), "group-sizes")
     tasks = max(1, (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK)
     parts = F.ceil(F.col("n") / BLOCK)
     part = F.pmod(F.xxhash64("id"), parts)
-    cells = F.when(parts == 1, F.array(F.struct(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).alias("group"), F.lit(-1).cast("long").alias("i"), F.lit(-1).cast("long").alias("j")))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(
-            F.col("component_id").alias("group"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))))
+    none, first = F.lit(-1).cast("long"), F.lit(0).cast("long")
+    shared = F.struct(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).alias("group"), none.alias("i"), none.alias("j"))
+    own = F.transform(F.sequence(first, parts - 1), lambda other: F.struct(
+        F.col("component_id").alias("group"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
+    cells = F.when(parts == 1, F.array(shared)).otherwise(own)
     dealt = members.join(sizes, F.col("component_id") == F.col("_group")).select(
         "id", "component_id", "vector", "copies", part.alias("part"), F.explode(cells).alias("cell"))
 
@@ -114,7 +130,7 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         i, j = key[1:]
         found = []
         for _, run in rows.groupby("component_id"):
-            x, copies, ids = directions(run["vector"].map(lambda v: np.asarray(v, np.float64).tobytes())), run["copies"].to_numpy(), run["id"].to_numpy()
+            x, copies, ids = directions(pack(run["vector"]), kind), run["copies"].to_numpy(), run["id"].to_numpy()
             if i == j:
                 near = x @ x.T >= threshold
                 np.fill_diagonal(near, False)
@@ -138,7 +154,7 @@ def group_vectors(vectors: DataFrame, threshold: float = THRESHOLD, passes: int
     their number.  Vectors that are null, zero or hold a null or non-finite
     component, and vectors of different lengths, do not link.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select("vec_id", "embedding")
     distinct = rows.where(comparable(F.col("embedding"))).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumnRenamed("embedding", "vector"), "vectors")
     groups = stored(smallest_linked(distinct.select(F.col("id").alias("node"), "id"), "node",

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import held_out, table
+from snaptrail.llm.common import fitted, held_out, table
 
 #: Families of closely related languages; a language that is not listed is its own family.
 FAMILIES = {
@@ -107,6 +107,11 @@ class LanguageModel:
         inside = {f: Pairwise.fit(x[families == f], labels[families == f]) for f in sorted(set(families))}
         return cls(scale, Pairwise.fit(x, families), inside)
 
+    @classmethod
+    def untaught(cls) -> LanguageModel:
+        """A model that knows no language."""
+        return cls(np.ones(BUCKETS), Pairwise((), np.zeros((0, BUCKETS)), np.zeros(0)), {})
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and certainty; ``und`` for a text without letters."""
         if not self.languages or not has_letter(text):
@@ -126,20 +131,19 @@ def fit_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel(np.ones(BUCKETS), Pairwise((), np.zeros((0, BUCKETS)), np.zeros(0)), {})
-    shares = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, per_language / n)])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < shares[F.col("lang")]
+    shares = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, per_language / n)]) if counts else None
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < shares[F.col("lang")] if counts else F.lit(False)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: frequencies(t).astype(np.float32).tobytes() if has_letter(t) else None)
 
-    sample = labelled.where(drawn).select("doc_id", "lang", packed("text").alias("x")).where("x is not null").toPandas()
-    sample = sample.sort_values(["lang", "doc_id"])
-    if sample.empty:
-        return LanguageModel(np.ones(BUCKETS), Pairwise((), np.zeros((0, BUCKETS)), np.zeros(0)), {})
-    return LanguageModel.fit(np.stack([np.frombuffer(x, np.float32) for x in sample["x"]]), sample["lang"].to_numpy())
+    def fit(rows: pd.DataFrame) -> LanguageModel:
+        rows = rows.sort_values(["lang", "doc_id"])
+        return LanguageModel.fit(np.stack([np.frombuffer(x, np.float32) for x in rows["x"]]), rows["lang"].to_numpy())
+
+    sample = labelled.where(drawn).select("doc_id", "lang", packed("text").alias("x")).where("x is not null")
+    return fitted(sample, fit) or LanguageModel.untaught()
 
 
 def language_of(spark: SparkSession, model: LanguageModel):

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from snaptrail.llm.common import stored, table
+from snaptrail.llm.common import table
+from snaptrail.session import stored
 
 MIN_DOCS = 10
 MIN_LENGTH = 1

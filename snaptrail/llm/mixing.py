@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import running_start, stored, table
+from snaptrail.llm.common import running_start, table
+from snaptrail.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3

@@ -83,6 +83,16 @@ KINDS = (
 )
 BASE = ("email", "ip", "card", "phone")
 CONTEXT_WIDTH = 40
+BLOCK = 200
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, also where ``use`` loops over it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def part_length(part: Column) -> Column:
+    return F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
 
 
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
@@ -96,11 +106,20 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     def place(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         found = F.struct(start.alias("start"), part["match"].alias("match"), F.right(part["gap"], F.lit(CONTEXT_WIDTH)).alias("before"))
-        return F.struct((start + F.coalesce(F.length(part["match"]), F.lit(0))).alias("at"),
+        return F.struct((state["at"] + part_length(part)).alias("at"),
                         F.when(part["match"].isNull(), state["found"]).when(kind.valid(part["match"]), F.concat(state["found"], F.array(found)))
                         .otherwise(state["found"]).alias("found"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), place, lambda state: state["found"])
+    def in_blocks(blocks: Column) -> Column:
+        # An array grows by copying, so long ones are built block by block, each from its own start.
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, part: total + part_length(part)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda found, size: F.concat(found, F.array(F.element_at(found, -1) + size)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda block, start: F.aggregate(
+            block, F.struct(start.alias("at"), empty.alias("found")), place, lambda state: state["found"])))
+
+    placed = once(parts, lambda all_parts: once(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_parts) / BLOCK).cast("int")),
+        lambda n: F.slice(all_parts, n * BLOCK + 1, F.lit(BLOCK))), in_blocks))
 
     def scored(x: Column) -> Column:
         near = F.lower(x["before"]).rlike(kind.context)

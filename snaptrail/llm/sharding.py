@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import stored, table
+from snaptrail.llm.common import table
+from snaptrail.session import stored
 
 SHARDS = 40
 

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snaptrail.llm.common import stored, table
+from snaptrail.llm.common import table
 from snaptrail.llm.components import smallest_linked, spanning_links
+from snaptrail.session import stored
 
 SHINGLE = 3
 MAX_DISTANCE = 3

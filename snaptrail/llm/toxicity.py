@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import hashes_of, held_out, table, words_of
+from snaptrail.llm.common import fitted, hashes_of, held_out, table, words_of
 
 BITS = 20
 #: Bytes of a word's beginning that stand for its stem.
@@ -90,15 +90,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
     share = max_rows / max(1, marked.count())
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(features(t)))
+        return texts.map(lambda t: np.unique(features(t)).tobytes())
+
+    def fit(rows: pd.DataFrame) -> ToxicityModel:
+        rows = rows.sort_values("order")
+        return ToxicityModel.fit((np.frombuffer(x, np.int32), y) for x, y in zip(rows["x"], rows["toxic"], strict=True))
 
     # The sample is bounded, so it is the side to send to all tasks.
     sample = docs.join(F.broadcast(drawn), "doc_id").select(
-        F.xxhash64(F.lit(1), "doc_id").alias("order"), distinct("text").alias("x"), "toxic").toPandas()
-    sample = sample.sort_values("order")
-    return ToxicityModel.fit(zip(sample["x"], sample["toxic"], strict=True))
+        F.xxhash64(F.lit(1), "doc_id").alias("order"), distinct("text").alias("x"), "toxic")
+    return fitted(sample, fit) or ToxicityModel.fit([])
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel):
