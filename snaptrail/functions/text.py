@@ -26,6 +26,19 @@ def _strip_fraction_zeros(s: Column) -> Column:
     return F.regexp_replace(s, r"\.$", "")
 
 
+def plain_double(c: Column) -> Column:
+    """The shortest decimal text that stands for a double, every decimal kept, without an exponent."""
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    whole = exponent + 1  # an exponent always follows a single digit before the point
+    large = F.concat(F.rpad(F.left(digits, whole), whole, "0"), F.lit("."), F.substring(digits, whole + 1, F.length(digits)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    moved = F.concat(sign, F.when(exponent >= 0, large).otherwise(small))
+    return _strip_fraction_zeros(F.when(F.contains(text, F.lit("E")), moved).otherwise(text))
+
+
 def display_string(c, kind: str = "auto") -> Column:
     """Display text: null is '', whole doubles drop '.0', dates are yyyy-mm-dd.
 
@@ -34,11 +47,7 @@ def display_string(c, kind: str = "auto") -> Column:
     """
     c = _col(c)
     if kind == "double":
-        whole = c == F.floor(c)
-        # decimal(38,10) keeps the shortest decimal form of the double.
-        text = F.when(whole, c.cast(T.DecimalType(38, 0)).cast("string")).otherwise(
-            _strip_fraction_zeros(c.cast(T.DecimalType(38, 10)).cast("string"))
-        )
+        text = F.when(~F.isnan(c), plain_double(c))
     elif kind == "date":
         text = F.date_format(c, "yyyy-MM-dd")
     else:

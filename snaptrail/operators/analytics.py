@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snaptrail.functions.parse import parse_run_date
 from snaptrail.functions.text import display_string
 from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.session import stored
 
 
 def count_by(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
@@ -69,7 +70,9 @@ def top_lists(df: DataFrame, lists: list[tuple], null_label: str = "N/A") -> Dat
     # Ranking runs over the aggregated counts (one row per section and label).
     w = Window.partitionBy("section").orderBy(F.col("value").desc(), F.col("label").asc())
     ranked = counts.withColumn("_r", F.row_number().over(w))
-    return ranked.filter(F.col("_r") <= limits[F.col("section")]).select("section", "label", "value")
+    # The constant bound lets every map task cut its lists before the shuffle.
+    most = max(entry[2] for entry in lists)
+    return ranked.filter((F.col("_r") <= most) & (F.col("_r") <= limits[F.col("section")])).select("section", "label", "value")
 
 
 def share_of_total(df: DataFrame, col: str, null_label: str = "N/A") -> DataFrame:
@@ -131,25 +134,27 @@ def search(df: DataFrame, text: Column, query: str) -> DataFrame:
     return df.filter(F.instr(text, q) > 0) if q else df
 
 
-def facet_filter(df: DataFrame, selection: dict[str, str | None]) -> DataFrame:
-    """Rows matching every non-blank facet exactly (null never matches)."""
+def facet_condition(selection: dict[str, str | None], values: dict[str, Column] | None = None) -> Column:
+    """Every non-blank facet equals its value exactly (null never matches).
+
+    ``values`` gives the offered form of facets that are stored in several forms.
+    """
     cond = F.lit(True)
     for col, value in selection.items():
         if value not in (None, ""):
-            cond = cond & (F.col(col) == F.lit(value))
-    return df.filter(F.coalesce(cond, F.lit(False)))
+            cond = cond & ((values or {}).get(col, F.col(col)) == F.lit(value))
+    return F.coalesce(cond, F.lit(False))
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """1-based position of every row in a total order, computed without a single-task window.
 
-    Rows are range-partitioned on the order, each range is numbered locally
-    and shifted by the row counts of the ranges before it (a table with one
-    row per range).
+    Rows are range-partitioned on the order and stored, so that both readers see
+    the same ranges; each range is numbered locally and shifted by the row
+    counts of the ranges before it (a table with one row per range).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranges")
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

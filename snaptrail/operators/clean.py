@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.functions.parse import integer_part, parse_money, parse_register_date
-from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.operators.joins import broadcast_if_bounded, checked_broadcast
 from snaptrail.spec import REGISTER, RegisterSpec
 
 
@@ -36,7 +36,9 @@ def with_footer_flag(rows: DataFrame, n: int, file_bound: int | None = None) ->
     if n <= 0:
         return rows.withColumn("_footer", F.lit(False))
     bounds = footer_bounds(rows, n)
-    joined = rows.join(broadcast_if_bounded(bounds, file_bound), "file_path", "left")
+    # One narrow row per file: counted if the caller did not, so that the rows themselves are not shuffled.
+    small = checked_broadcast(bounds) if file_bound is None else broadcast_if_bounded(bounds, file_bound)
+    joined = rows.join(small, "file_path", "left")
     flag = F.col("footer_from").isNull() | (F.col("row_no") >= F.col("footer_from"))
     return joined.withColumn("_footer", flag).drop("footer_from")
 
@@ -65,7 +67,7 @@ def typed_columns(spec: RegisterSpec = REGISTER) -> list:
         elif isinstance(dtype, T.DecimalType):
             e = parse_money(c, dtype)
         elif isinstance(dtype, (T.LongType, T.IntegerType)):
-            e = integer_part(c, dtype, drop_commas=True)
+            e = integer_part(c, dtype)
         elif isinstance(dtype, T.DateType):
             e = parse_register_date(c)
         else:

@@ -21,14 +21,12 @@ from pyspark.sql import types as T
 
 from snaptrail.functions.parse import strip_ws
 from snaptrail.functions.text import plain_numeral
-from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.operators.joins import checked_broadcast
 from snaptrail.spec import REGISTER, RegisterSpec
 
-DATE_BOUND = 1_000_000  # Snapshot dates are few; a pairs table is always broadcastable.
-
 
 def _pairs(pairs: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(pairs.select("run_date", "previous_date"), DATE_BOUND)
+    return checked_broadcast(pairs.select("run_date", "previous_date"))
 
 
 def key_table(snaps: DataFrame, key: str) -> DataFrame:
@@ -86,7 +84,7 @@ def first_rows(snaps: DataFrame, spec: RegisterSpec = REGISTER, by: tuple[str, .
     return first.select(*group, *[F.col("_f")[c].alias(c) for c in lead + tail])
 
 
-def align(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+def align(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER, previous: tuple[str, ...] | None = None) -> DataFrame:
     """First current and first previous row of every key on both sides of each pair.
 
     Current values keep their names; previous values get the ``_prev`` suffix.
@@ -94,24 +92,26 @@ def align(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) ->
     date, previous in the run after it: a broadcast table of two rows per
     pair), and one grouped min over (run_date, key) picks the first row of
     each role, so the whole alignment is a single, map-side-combined shuffle.
+    ``previous`` names the previous values to return (default: all); the others
+    are not shuffled.
     """
     p = _pairs(pairs)
     roles = p.select(F.col("run_date").alias("snapshot_date"), "run_date", F.lit(True).alias("_cur")).unionByName(
         p.select(F.col("previous_date").alias("snapshot_date"), "run_date", F.lit(False).alias("_cur")))
-    tagged = snaps.join(broadcast_if_bounded(roles, 2 * DATE_BOUND), "snapshot_date")
+    tagged = snaps.join(checked_broadcast(roles), "snapshot_date")
     rest = [c for c in snaps.columns if c not in ("snapshot_date", spec.key)]
     lead = [c for c in spec.order if c in rest]
     tail = [c for c in rest if c not in lead]
-    packed = F.struct(*lead, *tail)
+    old = [c for c in tail if previous is None or c in previous]
     firsts = tagged.groupBy("run_date", spec.key).agg(
-        F.min(F.when(F.col("_cur"), packed)).alias("_c"),
-        F.min(F.when(~F.col("_cur"), packed)).alias("_p"),
+        F.min(F.when(F.col("_cur"), F.struct(*lead, *tail))).alias("_c"),
+        F.min(F.when(~F.col("_cur"), F.struct(*lead, *old))).alias("_p"),
     )
     both = firsts.filter(F.col("_c").isNotNull() & F.col("_p").isNotNull())
     return both.select(
         "run_date", spec.key,
         *[F.col("_c")[c].alias(c) for c in lead + tail],
-        *[F.col("_p")[c].alias(spec.prev(c)) for c in lead + tail],
+        *[F.col("_p")[c].alias(spec.prev(c)) for c in lead + old],
     )
 
 
@@ -168,23 +168,26 @@ def diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> D
     """The change set of every pair: kind, run_date, status, source row, values, watched _prev, description.
 
     Added and removed keep repeated keys; modified has one row per key (its
-    current first row).  Status is fixed at detection time.
+    current first row).  Status is fixed at detection time.  Of the register
+    columns, those that ``snaps`` has are returned; it needs the key and the
+    watched columns.
     """
+    names = [c for c in spec.names if c in snaps.columns]
     types = spec.types
     prev_nulls = {spec.prev(c): F.lit(None).cast(types[c]) for c in spec.watched}
     add = added(snaps, pairs, spec).select(
         F.lit("added").alias("kind"), "run_date", F.lit(spec.active_label).alias("status"),
-        *spec.order, *spec.names, *[v.alias(k) for k, v in prev_nulls.items()],
+        *spec.order, *names, *[v.alias(k) for k, v in prev_nulls.items()],
         F.lit(None).cast("string").alias("description"),
     )
     rem = removed(snaps, pairs, spec).select(
         F.lit("removed").alias("kind"), "run_date", F.lit(spec.inactive_label).alias("status"),
-        *spec.order, *spec.names, *[v.alias(k) for k, v in prev_nulls.items()],
+        *spec.order, *names, *[v.alias(k) for k, v in prev_nulls.items()],
         F.lit(None).cast("string").alias("description"),
     )
-    mod = modified(align(snaps, pairs, spec), spec).select(
+    mod = modified(align(snaps, pairs, spec, spec.watched), spec).select(
         F.lit("modified").alias("kind"), "run_date", F.lit(spec.active_label).alias("status"),
-        *spec.order, *spec.names, *[spec.prev(c) for c in spec.watched], "description",
+        *spec.order, *names, *[spec.prev(c) for c in spec.watched], "description",
     )
     return add.unionByName(rem).unionByName(mod)
 

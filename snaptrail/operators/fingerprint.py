@@ -12,22 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.text import composite_key
-from snaptrail.operators.joins import broadcast_if_bounded
+from snaptrail.operators.joins import checked_broadcast
 from snaptrail.spec import REGISTER, RegisterSpec
 
-DATE_BOUND = 1_000_000
 
+def fingerprint_sides(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> tuple[DataFrame, ...]:
+    """Current rows, previous rows, and of those the rows that are added, removed and modified.
 
-def fingerprint_diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
-    """kind, run_date, source row, values, credits_new, credits_old for every pair.
-
-    Modified rows carry the gone (previous) row's values, joined to every
-    current and every previous row of their key for the new and old credits,
-    so repeated keys fan out.
+    Modified are the gone previous rows whose key has a new fingerprint.
     """
-    fp, cr = "fingerprint", spec.fingerprint_field
-    p = broadcast_if_bounded(pairs.select("run_date", "previous_date"), DATE_BOUND)
-    s = snaps.withColumn(fp, composite_key(spec.key, cr))
+    fp = "fingerprint"
+    p = checked_broadcast(pairs.select("run_date", "previous_date"))
+    s = snaps.withColumn(fp, composite_key(spec.key, spec.fingerprint_field))
     cur = s.join(p.withColumnRenamed("run_date", "snapshot_date"), "snapshot_date").withColumnRenamed(
         "snapshot_date", "run_date")
     prev = s.join(p.withColumnRenamed("previous_date", "snapshot_date"), "snapshot_date").withColumnRenamed(
@@ -36,17 +32,43 @@ def fingerprint_diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = RE
     cur_fps = s.select(F.col("snapshot_date").alias("run_date"), fp).distinct()
     new = cur.join(prev_fps, ["previous_date", fp], "left_anti")
     gone = prev.join(cur_fps, ["run_date", fp], "left_anti")
-    new_keys = new.select("run_date", spec.key).distinct()
-    gone_mod = gone.join(new_keys, ["run_date", spec.key], "left_semi")
-    mod_keys = gone_mod.select("run_date", spec.key).distinct()
+    modified = gone.join(new.select("run_date", spec.key).distinct(), ["run_date", spec.key], "left_semi")
+    keys = modified.select("run_date", spec.key).distinct()
+    added, removed = (side.join(keys, ["run_date", spec.key], "left_anti") for side in (new, gone))
+    return cur, prev, added, removed, modified
+
+
+def fingerprint_changes(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """kind, run_date, source row, values and credits_new: one row per new or gone source row.
+
+    A modified row keeps its own old values; ``credits_new`` is that of its key's
+    first current row, so the result grows with the rows however often a key repeats.
+    """
+    cur, _, added, removed, modified = fingerprint_sides(snaps, pairs, spec)
+    credits, names = spec.fingerprint_field, [c for c in spec.names if c in snaps.columns]
+    first = cur.groupBy("run_date", spec.key).agg(F.min(F.struct(*spec.order, credits)).alias("_first"))
+    modified = modified.join(first, ["run_date", spec.key]).withColumn("credits_new", F.col(f"_first.{credits}"))
+    parts = [df.select(F.lit(kind).alias("kind"), "run_date", *spec.order, *names,
+                       (F.col("credits_new") if kind == "modified" else F.lit(None).cast(spec.types[credits])).alias("credits_new"))
+             for kind, df in (("added", added), ("removed", removed), ("modified", modified))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def fingerprint_diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """kind, run_date, source row, values, credits_new, credits_old for every pair.
+
+    Modified rows carry the gone (previous) row's values, joined to every
+    current and every previous row of their key for the new and old credits,
+    so repeated keys fan out; ``fingerprint_changes`` has one row for each.
+    """
+    cr = spec.fingerprint_field
+    cur, prev, new, gone, gone_mod = fingerprint_sides(snaps, pairs, spec)
     cols = [*spec.order, *spec.names]
     c_new = cur.select("run_date", spec.key, F.col(cr).alias("credits_new"))
     c_old = prev.select("run_date", spec.key, F.col(cr).alias("credits_old"))
     modified = gone_mod.join(c_new, ["run_date", spec.key]).join(c_old, ["run_date", spec.key]).select(
         F.lit("modified").alias("kind"), "run_date", *cols, "credits_new", "credits_old")
     none = F.lit(None).cast(spec.types[cr])
-    added = new.join(mod_keys, ["run_date", spec.key], "left_anti").select(
-        F.lit("added").alias("kind"), "run_date", *cols, none.alias("credits_new"), none.alias("credits_old"))
-    removed = gone.join(mod_keys, ["run_date", spec.key], "left_anti").select(
-        F.lit("removed").alias("kind"), "run_date", *cols, none.alias("credits_new"), none.alias("credits_old"))
+    added = new.select(F.lit("added").alias("kind"), "run_date", *cols, none.alias("credits_new"), none.alias("credits_old"))
+    removed = gone.select(F.lit("removed").alias("kind"), "run_date", *cols, none.alias("credits_new"), none.alias("credits_old"))
     return added.unionByName(removed).unionByName(modified)

@@ -8,14 +8,17 @@ dates in one plan: each snapshot row is tagged with the run that reads it as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snaptrail.functions.parse import strip_ws
 from snaptrail.operators import clean, diff, enrich
 from snaptrail.operators.joins import checked_broadcast
-from snaptrail.plans.pair import SPEC, summarize
+from snaptrail.plans.pair import SPEC, WATCHED, summarize
 from snaptrail.plans.snapshots import Landing
+from snaptrail.session import stored
 from snaptrail.sources import catalog as cat
+from snaptrail.sources.tables import REGISTER_TEXT
 
 
 def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -33,9 +36,9 @@ def late_files(spark: SparkSession, root: str) -> DataFrame:
     return cat.late_files(Landing(spark, root, SPEC).catalog)
 
 
-def history_inputs(spark: SparkSession, root: str):
+def history_inputs(spark: SparkSession, root: str, columns: list[str] | None = None):
     land = Landing(spark, root, SPEC)
-    return land, land.snapshots(), land.pairs()
+    return land, land.snapshots(columns=columns), land.pairs()
 
 
 def diff_history(spark: SparkSession, root: str) -> DataFrame:
@@ -50,13 +53,13 @@ def enriched_history(land: Landing, snaps: DataFrame, pairs: DataFrame) -> DataF
 
 def run_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Per run: snapshot sizes and added, removed and modified counts."""
-    _, snaps, pairs = history_inputs(spark, root)
+    _, snaps, pairs = history_inputs(spark, root, WATCHED)
     return summarize(snaps, pairs, diff.diff(snaps, pairs, SPEC))
 
 
 def snapshot_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per run: previous + added - removed distinct codes, against current distinct codes."""
-    _, snaps, pairs = history_inputs(spark, root)
+    _, snaps, pairs = history_inputs(spark, root, [SPEC.key])
     sides = diff.key_sets(snaps, pairs, SPEC)
     counts = sides.groupBy("run_date").agg(*[F.count_if(F.col("side") == s).alias(s) for s in ("added", "removed", "common")])
     full = pairs.select("run_date").join(counts, "run_date", "left").na.fill(0, ["added", "removed", "common"])
@@ -71,7 +74,7 @@ def snapshot_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def programme_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Per programme: first and last snapshot, snapshots seen, and times added, removed, modified."""
-    _, snaps, pairs = history_inputs(spark, root)
+    _, snaps, pairs = history_inputs(spark, root, WATCHED)
     keys = diff.key_table(snaps, SPEC.key)
     seen = keys.groupBy(SPEC.key).agg(
         F.min("snapshot_date").alias("first_seen"),
@@ -103,8 +106,68 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def changes_by_division_history(spark: SparkSession, root: str) -> DataFrame:
     """Per archived run, division and kind: change rows and distinct programmes."""
-    land, snaps, pairs = history_inputs(spark, root)
+    land, snaps, pairs = history_inputs(spark, root, [*WATCHED, SPEC.lookup_field])
     ch = enriched_history(land, snaps, pairs)
     return ch.groupBy("run_date", "division", "kind").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct(SPEC.key).alias("programmes")
     )
+
+
+def programme_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per programme, the periods of successive snapshots in which its watched values stayed the same."""
+    land, snaps, _ = history_inputs(spark, root, [*WATCHED, "programme_name"])
+    dates = spark.createDataFrame([(d, i) for i, d in enumerate(land.dates)], "snapshot_date date, number int")
+    states = diff.first_rows(snaps, SPEC).join(checked_broadcast(dates), "snapshot_date")
+    # A programme has one row per snapshot date at most, so its window stays small.
+    life = Window.partitionBy(SPEC.key).orderBy("number")
+    gap = F.col("number") - F.lag("number").over(life)
+    changed = F.lit(False)
+    for name in SPEC.watched:
+        changed = changed | diff.differs(F.col(name), F.lag(name).over(life), SPEC.types[name])
+    started = F.when(gap.isNull(), "first").when(gap > 1, "returned").when(changed, "modified")
+    marked = states.withColumn("started_by", started).withColumn("version", F.count("started_by").over(life).cast("int"))
+    values = ["started_by", "programme_name", *SPEC.watched]
+    versions = marked.groupBy(SPEC.key, "version").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"),
+        F.min(F.struct("number", *values)).alias("_first"))
+    latest = F.lit(land.dates[-1] if land.dates else None).cast("date")
+    return versions.select(SPEC.key, "version", "valid_from", "valid_to", (F.col("valid_to") == latest).alias("is_current"),
+                           *[F.col("_first")[c].alias(c) for c in values])
+
+
+def tuition_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and degree level: programmes with tuition on both sides, raised, lowered, and the median change."""
+    land = Landing(spark, root, SPEC)
+    snaps = land.snapshots(columns=[SPEC.key, "tuition", "degree_level"], materialize=False)
+    pairs = diff.align(snaps, land.pairs(), SPEC, ("tuition",)).where("tuition is not null and tuition_prev > 0")
+    new, old = F.col("tuition").cast("double"), F.col("tuition_prev").cast("double")
+    return pairs.groupBy("run_date", "degree_level").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(new > old).alias("raised"),
+        F.count_if(new < old).alias("lowered"),
+        F.median(F.when(new != old, (new - old) / old * 100)).alias("median_change_pct"),
+    )
+
+
+def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot date and text column: rows, missing cells, distinct texts, and texts the snapshot before lacked."""
+    land = Landing(spark, root, SPEC)
+    rows, n_files = land.landed_rows()
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in REGISTER_TEXT]))
+    texts = clean.trim_footer(rows, SPEC.footer_rows, n_files).select("snapshot_date", cells.alias("_c")).select("snapshot_date", "_c.*")
+    counts = stored(texts.groupBy("snapshot_date", "column_name", F.when(strip_ws("value") != "", F.col("value")).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")), "drift")
+    group = ["snapshot_date", "column_name"]
+    totals = counts.groupBy(*group).agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"), F.count("value").alias("distinct_values"))
+    known = counts.where("value is not null")
+    pairs = checked_broadcast(land.pairs().withColumnRenamed("run_date", "snapshot_date"))
+    before = known.select(F.col("snapshot_date").alias("previous_date"), "column_name", "value")
+    fresh = known.join(pairs, "snapshot_date").join(before, ["previous_date", "column_name", "value"], "left_anti").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("new_values"))
+    dates = spark.createDataFrame([(d, i > 0) for i, d in enumerate(land.dates)], "snapshot_date date, later boolean")
+    every = dates.select("*", F.explode(F.array(*map(F.lit, REGISTER_TEXT))).alias("column_name"))
+    zero = F.lit(0).cast("bigint")
+    return every.join(totals, group, "left").join(fresh, group, "left").select(
+        *group, *[F.coalesce(c, zero).alias(c) for c in ("rows", "missing", "distinct_values")],
+        F.when(F.col("later"), F.coalesce("new_values", zero)).alias("new_values"))

@@ -31,7 +31,14 @@ DETAIL_VIEW = [
 ]
 
 # Display kind of each detail column (how its value is rendered as text).
-DISPLAY_KIND = {"tuition": "double", "registration_date": "date"}
+DISPLAY_KIND = {"tuition": "double", "tuition_prev": "double", "registration_date": "date"}
+
+# Columns of the modified detail view that a search covers, in display order.
+MODIFIED_VIEW = [
+    "run_date", "description", "programme_code", "programme_name", "institution_name", "degree_level", "sector",
+    "modality", "modality_prev", "department", "credits", "credits_prev", "tuition", "tuition_prev",
+    "registration_date", "division",
+]
 
 # Sector and degree level to display class.
 SECTOR_CLASSES = {"Oficial": "b-oficial"}
@@ -58,9 +65,9 @@ def iso_run_date(col: str = "run_date") -> Column:
     return F.coalesce(F.date_format(parse_run_date_expr(col), "yyyy-MM-dd"), F.lit(""))
 
 
-def _display_cols() -> list[tuple[Column, str]]:
+def _display_cols(view: list[str] = DETAIL_VIEW[1:]) -> list[tuple[Column, str]]:
     out = []
-    for c in DETAIL_VIEW[1:]:
+    for c in view:
         if c == "run_date":
             out.append((iso_run_date(), "text"))
         else:
@@ -165,22 +172,19 @@ SELECTION = {"degree_level": "Maestría", "sector": "Privado", "division": None,
              "department": None, "run_date": None}
 
 
+def selected(selection: dict | None) -> Column:
+    """Rows that match a selection of facets; run dates are compared as the option lists offer them."""
+    return analytics.facet_condition(SELECTION if selection is None else selection, {"run_date": iso_run_date()})
+
+
 def facet_filter(spark: SparkSession, root: str, selection: dict | None = None) -> DataFrame:
     """Added rows matching every selected facet exactly (Maestría, Privado by default)."""
-    sel = SELECTION if selection is None else selection
-    kept = analytics.facet_filter(entries(spark, root, "added"), sel)
-    return kept.select("ledger_row", "programme_code", "degree_level", "sector")
+    return entries(spark, root, "added").filter(selected(selection)).select("ledger_row", "programme_code", "degree_level", "sector")
 
 
 def filtered_count(spark: SparkSession, root: str, selection: dict | None = None) -> DataFrame:
     """'Showing n of N': rows kept by the facet selection and all added rows."""
-    sel = SELECTION if selection is None else selection
-    df = entries(spark, root, "added")
-    cond = F.lit(True)
-    for c, v in sel.items():
-        if v not in (None, ""):
-            cond = cond & (F.col(c) == F.lit(v))
-    return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("shown"), F.count(F.lit(1)).alias("total"))
+    return entries(spark, root, "added").agg(F.count_if(selected(selection)).alias("shown"), F.count(F.lit(1)).alias("total"))
 
 
 def search_rows(spark: SparkSession, root: str, query: str = "PÚBLICA") -> DataFrame:
@@ -405,3 +409,50 @@ def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
 def removed_report(spark: SparkSession, root: str) -> DataFrame:
     """Removed page data: the same sections as the added page, over the removed ledger."""
     return added_removed_report(spark, root, kind="removed")
+
+
+# ---- the detail views of all ledgers ----------------------------------------
+
+LEDGERS = ("added", "removed", "modified")
+BROWSED = {"run_date": "2024-01-17", "sector": "Privado"}
+
+
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return changes(spark, root) if name == "modified" else entries(spark, root, name)
+
+
+def browse_ledgers(spark: SparkSession, root: str, selection: dict | None = None, query: str = "MAESTRÍA",
+                   changed_field: str | None = "tuition", sort: str = "tuition", descending: bool = True) -> DataFrame:
+    """Rows of all three ledgers that match the facets and the search text, with their position in the chosen order.
+
+    Missing values of the sort column come last in either direction; ties keep
+    the ledger's order.  ``changed_field`` restricts the modified ledger only.
+    """
+    out = None
+    for name in LEDGERS:
+        df = _view(spark, root, name).filter(selected(BROWSED if selection is None else selection))
+        if name == "modified" and changed_field:
+            df = df.filter(F.startswith("description", F.lit(changed_field)))
+        view = MODIFIED_VIEW if name == "modified" else DETAIL_VIEW[1:]
+        df = analytics.search(df, analytics.search_text(_display_cols(view)), query)
+        value = parse_run_date_expr("run_date") if sort == "run_date" else F.col(sort)
+        if dict(df.dtypes)[sort] == "double":
+            value = F.nanvl(value, F.lit(None).cast("double"))
+        df = df.select(F.lit(name).alias("ledger"), "ledger_row", parse_run_date_expr("run_date").alias("run_date"),
+                       "programme_code", "programme_name", "tuition", value.alias("_sort"))
+        first = F.col("_sort").desc_nulls_last() if descending else F.col("_sort").asc_nulls_last()
+        placed = analytics.global_position(df, [first, F.col("ledger_row").asc()]).drop("_sort")
+        out = placed if out is None else out.unionByName(placed)
+    return out
+
+
+def ledger_filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Filter option lists of all three ledger views (run dates newest first)."""
+    out = None
+    for name in LEDGERS:
+        df = _view(spark, root, name).withColumn("changed_field", first_field_expr("description") if name == "modified" else F.lit(None))
+        facets = ["degree_level", "sector", "division", "department", "changed_field" if name == "modified" else "modality"]
+        options = analytics.facet_values(df, facets, ("run_date", iso_run_date())).select(
+            F.lit(name).alias("ledger"), "facet", "value", "position")
+        out = options if out is None else out.unionByName(options)
+    return out

@@ -20,9 +20,12 @@ ROW_COLS = [*SPEC.order, *SPEC.names]
 KINDS = ("added", "removed", "modified")
 
 
-def _pair(spark: SparkSession, root: str):
+WATCHED = [SPEC.key, *SPEC.watched]
+
+
+def _pair(spark: SparkSession, root: str, columns: list[str] | None = None, materialize: bool = True):
     land = Landing(spark, root, SPEC)
-    return land, land.latest_snapshots(), land.latest_pairs()
+    return land, land.latest_snapshots(columns, materialize), land.latest_pairs()
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -59,11 +62,10 @@ def rejected_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the latest pair ------------------------------------------------------
 
-def _current_snapshot(spark: SparkSession, root: str) -> tuple[Landing, DataFrame]:
+def _current_snapshot(spark: SparkSession, root: str, columns: list[str] | None = None) -> tuple[Landing, DataFrame]:
     """The latest catalogued snapshot alone (only its files are read and cleaned)."""
     land = Landing(spark, root, SPEC)
-    cur, _ = land.latest_pair
-    return land, land.snapshots([cur] if cur is not None else [])
+    return land, land.snapshot(land.latest_pair[0], columns)
 
 
 def added_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,7 @@ def common_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def key_sets(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct code of the pair as 'added', 'removed' or 'common'."""
-    _, snaps, pairs = _pair(spark, root)
+    _, snaps, pairs = _pair(spark, root, [SPEC.key])
     return diff.key_sets(snaps, pairs, SPEC).select(SPEC.key, "side")
 
 
@@ -104,9 +106,9 @@ def align_versions(spark: SparkSession, root: str) -> DataFrame:
     return diff.align(snaps, pairs, SPEC).select(*SPEC.names, *prev)
 
 
-def _modified(spark, root):
-    _, snaps, pairs = _pair(spark, root)
-    return diff.modified(diff.align(snaps, pairs, SPEC), SPEC)
+def _modified(spark, root, columns: list[str] | None = None):
+    _, snaps, pairs = _pair(spark, root, columns, materialize=False)
+    return diff.modified(diff.align(snaps, pairs, SPEC, SPEC.watched), SPEC)
 
 
 def modified_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +118,7 @@ def modified_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_changes(spark: SparkSession, root: str) -> DataFrame:
     """'field: old → new' description of every modified programme."""
-    return _modified(spark, root).select(SPEC.key, "description")
+    return _modified(spark, root, WATCHED).select(SPEC.key, "description")
 
 
 def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +129,14 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows and codes duplicated on each side among the codes both snapshots share."""
-    _, snaps, pairs = _pair(spark, root)
+    _, snaps, pairs = _pair(spark, root, [SPEC.key])
     audit = diff.duplicate_key_audit(snaps, pairs, SPEC)
     return audit.select("side", "duplicate_rows", "duplicate_codes")
 
 
 def composite_key(spark: SparkSession, root: str) -> DataFrame:
     """code-credits fingerprint of every current row."""
-    _, cur = _current_snapshot(spark, root)
+    _, cur = _current_snapshot(spark, root, [SPEC.key, SPEC.fingerprint_field])
     return cur.select(*SPEC.order, composite_key_expr(SPEC.key, SPEC.fingerprint_field).alias("fingerprint"))
 
 
@@ -176,13 +178,13 @@ def summarize(snaps: DataFrame, pairs: DataFrame, changes: DataFrame) -> DataFra
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sizes of the latest pair and counts of added, removed and modified rows."""
-    _, snaps, pairs = _pair(spark, root)
+    _, snaps, pairs = _pair(spark, root, WATCHED)
     return summarize(snaps, pairs, diff.diff(snaps, pairs, SPEC))
 
 
 def size_guard(spark: SparkSession, root: str, max_rows: int = 12000) -> DataFrame:
     """Accept the latest comparison only if neither cleaned side exceeds ``max_rows``."""
-    _, snaps, pairs = _pair(spark, root)
+    _, snaps, pairs = _pair(spark, root, [SPEC.key])
     s = _sizes(snaps, pairs)
     return s.select(
         "current_rows", "previous_rows", F.lit(max_rows).cast("bigint").alias("max_rows"),
@@ -203,7 +205,7 @@ def enrich_division(spark: SparkSession, root: str) -> DataFrame:
 
 def changes_by_division(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct programmes per (division, kind) in the latest run."""
-    land, snaps, pairs = _pair(spark, root)
+    land, snaps, pairs = _pair(spark, root, [*WATCHED, SPEC.lookup_field])
     ch = enriched_changes(land, snaps, pairs)
     return ch.groupBy("division", "kind").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct(SPEC.key).alias("programmes")
@@ -218,7 +220,7 @@ def distinct_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_audit(spark: SparkSession, root: str) -> DataFrame:
     """Fields of the current snapshot that the lookup misses (0) or maps more than once (>1)."""
-    land, cur = _current_snapshot(spark, root)
+    land, cur = _current_snapshot(spark, root, [SPEC.lookup_field])
     return enrich.lookup_audit(cur, land.lookup_pairs, SPEC)
 
 
@@ -251,7 +253,10 @@ def run_digest(spark: SparkSession, root: str, attachments: str | None = None) -
     """
     land, snaps, pairs = _pair(spark, root)
     changes = enriched_changes(land, snaps, pairs)
-    staged = f"{attachments or work_dir(spark, 'digest')}"
+    out = attachments or work_dir(spark, "digest")
+    # The changes are computed once; attachments, lists and totals read them from there.
+    changes.write.mode("error").parquet(f"{out}/rows")
+    changes = spark.read.schema(changes.schema).parquet(f"{out}/rows")
     rows = changes.select(*diff.change_columns(SPEC), "division")
-    rows.write.mode("error").partitionBy("kind").option("header", True).csv(f"{staged}/changes")
+    rows.write.mode("error").partitionBy("kind").option("header", True).csv(f"{out}/changes")
     return digest(changes)

@@ -117,7 +117,8 @@ class Landing:
         dim = broadcast_if_bounded(cat.select("file_path", "snapshot_date", "version"), len(files))
         return rows.join(dim, "file_path"), len(files)
 
-    def snapshots(self, dates=None, chosen_only: bool = True, materialize: bool = True) -> DataFrame:
+    def snapshots(self, dates=None, chosen_only: bool = True, materialize: bool = True,
+                  columns: list[str] | None = None) -> DataFrame:
         """Normalized rows with snapshot_date (and version) for the given dates (default: all).
 
         For a few dates the chosen file paths are collected (bounded by the
@@ -125,15 +126,18 @@ class Landing:
         With ``materialize`` the cleaned rows are written once below the
         shared work folder and read back, so the several branches of a diff
         scan the cleaned table instead of re-cleaning the landed rows; the
-        write also cuts the lineage.
+        write also cuts the lineage; jobs that read the rows once turn it off.
+        ``columns`` names the register columns to keep beside the date and the
+        source order (default: all), so that a job stores and reads only those.
         """
+        kept = ["snapshot_date", *self.spec.order, *(columns or [])] if columns is not None else None
         if self.archive:
             arc = read_archive(self.spark, self.archive, self.spec)
             if chosen_only:
                 arc = arc.filter("chosen")
             if dates is not None:
                 arc = arc.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
-            return arc.drop("chosen")
+            return arc.select(*kept) if kept else arc.drop("chosen")
         if chosen_only:
             tagged, bound = self.landed_rows(dates)
         else:
@@ -142,15 +146,17 @@ class Landing:
                 cat = cat.filter(F.col("snapshot_date").isin([d for d in dates if d is not None]))
             tagged, bound = self.rows.join(cat.select("file_path", "snapshot_date", "version"), "file_path"), None
         clean = normalize_snapshot(tagged, self.spec, bound)
+        if kept:
+            clean = clean.select(*kept)
         if not materialize:
             return clean
         path = work_dir(self.spark, "snapshots")
         clean.write.parquet(path)
         return self.spark.read.schema(clean.schema).parquet(path)
 
-    def latest_snapshots(self) -> DataFrame:
-        cur, prev = self.latest_pair
-        return self.snapshots([d for d in (cur, prev) if d is not None])
+    def latest_snapshots(self, columns: list[str] | None = None, materialize: bool = True) -> DataFrame:
+        return self.snapshots([d for d in self.latest_pair if d is not None], columns=columns, materialize=materialize)
 
-    def snapshot(self, date) -> DataFrame:
-        return self.snapshots([date])
+    def snapshot(self, date, columns: list[str] | None = None) -> DataFrame:
+        """One snapshot, for jobs that read it once."""
+        return self.snapshots([date] if date is not None else [], columns=columns, materialize=False)

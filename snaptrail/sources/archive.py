@@ -1,13 +1,12 @@
-"""Typed snapshot archive: every catalogued workbook's cleaned rows, partitioned by date and version.
-
-Ingest is idempotent and restartable: only (snapshot_date, version)
-partitions that gain files not yet in the archive index are written, each
-rebuilt whole from the landed rows with a dynamic partition overwrite, and
-the index is appended after the data.  A stop between the two leaves a
-partition that the next run rebuilds with identical content, so nothing is
-stored twice and no stored file is replaced by another.  ``chosen`` is not
-stored: it is derived from the index when the archive is read, because a
-later download can supersede a stored version.
+"""Typed snapshot archive: every catalogued workbook's cleaned rows, one partition per workbook.
+
+Ingest is idempotent and restartable: only files that the archive index does
+not list are written, each to the partition of its date, version and folder,
+and the index is appended after the data.  A stop between the two leaves
+partitions that the next run writes again with identical content.  Stored files
+are never rewritten, so they stay when their workbooks are no longer landed.
+``chosen`` is not stored: it is derived from the index when the archive is
+read, because a later download can supersede a stored version.
 """
 
 from __future__ import annotations
@@ -39,47 +38,46 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
     return read_ledger(spark, _paths(root)["index"], INDEX)
 
 
+PARTITION = ("snapshot_date", "version", "folder")
+
+
 def ingest(spark: SparkSession, catalog: DataFrame, rows: DataFrame, root: str, spec: RegisterSpec = REGISTER) -> int:
     """Archive the cleaned rows (and quarantine the rejected rows) of every new catalogued file.
 
     Returns the number of files newly indexed.
     """
     p = _paths(root)
-    index = read_index(spark, root)
-    new_files = catalog.select(*INDEX.names).join(index.select("file_path"), "file_path", "left_anti")
-    touched = [(r[0], r[1]) for r in new_files.select("snapshot_date", "version").distinct().collect()]
-    if not touched:
+    new_files = catalog.select(*INDEX.names).join(read_index(spark, root).select("file_path"), "file_path", "left_anti")
+    n_files = new_files.count()
+    if not n_files:
         return 0
-    parts = spark.createDataFrame(touched, "snapshot_date date, version int")
-    files = catalog.join(broadcast_if_bounded(parts, len(touched)), ["snapshot_date", "version"]).select("file_path", "snapshot_date", "version")
-    n_files = files.count()
-    dim = broadcast_if_bounded(files, n_files)
-    tagged = rows.join(dim, "file_path")
+    tagged = rows.join(broadcast_if_bounded(new_files.select("file_path", *PARTITION), n_files), "file_path")
+    flagged = with_footer_flag(tagged, spec.footer_rows, n_files)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    # Footers are found once and the flagged rows feed both writes; the
-    # persisted copy is recomputed from its lineage if an executor is lost.
-    flagged = with_footer_flag(tagged, spec.footer_rows, n_files).persist()
     try:
-        clean = normalize_flagged(flagged, spec)
-        clean.write.mode("overwrite").partitionBy("snapshot_date", "version").parquet(p["data"])
-        bad = rejected_flagged(flagged, spec)
-        bad.write.mode("overwrite").partitionBy("snapshot_date", "version").parquet(p["quarantine"])
+        for part, path in ((normalize_flagged(flagged, spec), p["data"]), (rejected_flagged(flagged, spec), p["quarantine"])):
+            part.write.mode("overwrite").partitionBy(*PARTITION).parquet(path)
     finally:
-        flagged.unpersist()
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    added = new_files.count()
     new_files.coalesce(1).write.mode("append").parquet(p["index"])
-    return added
+    return n_files
+
+
+def read_data(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """The stored rows of all files."""
+    text = [T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
+    parts = [f for f in INDEX.fields if f.name in PARTITION]
+    schema = T.StructType([*text, *(T.StructField(c, t) for c, t in spec.columns), *parts])
+    return read_ledger(spark, _paths(root)["data"], schema)
 
 
 def read_archive(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER) -> DataFrame:
     """Archived rows with snapshot_date, version and chosen (highest version per folder and date)."""
-    p = _paths(root)
     index = read_index(spark, root)
     w = Window.partitionBy("folder", "snapshot_date")
     chosen = index.select("file_path", (F.col("version") == F.max("version").over(w)).alias("chosen"))
-    data = spark.read.parquet(p["data"])
+    data = read_data(spark, root, spec)
     cols = ["snapshot_date", "version", "chosen", *spec.order, *spec.names]
     return data.join(checked_broadcast(chosen), "file_path").select(*cols)
 
@@ -95,7 +93,7 @@ def archived_catalog(spark: SparkSession, root: str) -> DataFrame:
 def archive_index(spark: SparkSession, root: str) -> DataFrame:
     """file_path, folder, snapshot_date, version, stored_rows of every archived file."""
     index = read_index(spark, root)
-    counts = spark.read.parquet(_paths(root)["data"]).groupBy("file_path").agg(F.count(F.lit(1)).alias("stored_rows"))
+    counts = read_data(spark, root).groupBy("file_path").agg(F.count(F.lit(1)).alias("stored_rows"))
     out = index.join(counts, "file_path", "left")
     return out.select("file_path", "folder", "snapshot_date", "version",
                       F.coalesce("stored_rows", F.lit(0).cast("bigint")).alias("stored_rows"))

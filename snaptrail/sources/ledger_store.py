@@ -1,11 +1,11 @@
 """Ledger storage: Parquet tables partitioned by run date, with a run log.
 
-No transactional table format is assumed.  A write stages the merged rows
-under the ledger's staging area, then replaces only the run-date partitions
-it touches through Spark's dynamic partition overwrite, which commits each
-partition by renaming the staged files into place; a reader sees a
-partition's old or new files, never a half-written one.  The run log is
-appended last, so a missing log row marks an unfinished write.
+No transactional table format is assumed.  A write adds new files under a
+version of its own and then publishes it: one small file says which version
+stands for each run date it wrote.  Readers follow the published versions, so
+they see a run date's old or new rows, never a part of them, and a write that
+stops halfway changes nothing.  The run log is appended last.  Superseded
+versions stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from snaptrail.operators.joins import checked_broadcast
+
 RUN_LOG = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("ledger", T.StringType()),
@@ -27,6 +29,12 @@ RUN_LOG = T.StructType([
     T.StructField("written_at", T.TimestampNTZType()),
 ])
 
+PUBLISHED = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("number", T.LongType()),
+])
+
 
 def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a ledger with its declared schema; a ledger that does not exist reads as empty."""
@@ -38,23 +46,37 @@ def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "run_date", staging: str | None = None) -> None:
-    """Replace the ``partition`` values present in ``df`` under ``path``; other partitions stay.
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """run_date, version: the version that stands for each run date."""
+    marks = read_ledger(spark, f"{path.rstrip('/')}/published", PUBLISHED)
+    return marks.groupBy("run_date").agg(F.max_by("version", "number").alias("version"))
 
-    The rows are first written to ``staging`` (default: a new folder beside
-    the ledger), which also cuts any lineage back to the ledger itself, then
-    overwritten dynamically into place.
+
+def write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the run dates present in ``df`` in the ledger at ``path``; other run dates stay.
+
+    ``df`` may read the ledger itself: its old files are not touched.
     """
-    spark = df.sparkSession
-    staging = staging or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    spark, path, version = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "run_date").parquet(f"{path}/rows")
+    last = read_ledger(spark, f"{path}/published", PUBLISHED).agg(F.max("number")).scalar()
+    written = read_rows(spark, path, df.schema).where(F.col("version") == version)
+    marks = written.select("run_date").distinct().select("run_date", F.lit(version).alias("version"), (F.coalesce(last, F.lit(0)) + 1).alias("number"))
+    marks.coalesce(1).write.mode("append").parquet(f"{path}/published")
+
+
+def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all versions, published or not."""
+    return read_ledger(spark, f"{path.rstrip('/')}/rows", T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The ledger at ``path`` as last published; empty if nothing was."""
+    rows = read_rows(spark, path, schema)
+    # One row per run date.
+    current = checked_broadcast(published(spark, path).withColumnsRenamed({"run_date": "_date", "version": "_version"}))
+    kept = rows.join(current, (rows["version"] == current["_version"]) & rows["run_date"].eqNullSafe(current["_date"]))
+    return kept.select(*schema.names)
 
 
 def log_run(spark: SparkSession, log_path: str, ledger: str, run_date, status: str, rows: int) -> None:

@@ -11,6 +11,7 @@ comes from the number of files.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -43,20 +44,38 @@ def _text(elem) -> str:
 def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheets = wb.findall("m:sheets/m:sheet", NS)
-    chosen = next((s for s in sheets if s.get("name") == sheet), None) if sheet else None
-    chosen = chosen if chosen is not None else sheets[0]
+    chosen = next((s for s in sheets if sheet in (None, s.get("name"))), None)
+    if chosen is None:
+        raise ValueError(f"no sheet {sheet!r} among {[s.get('name') for s in sheets]}")
     rid = chosen.get("{" + NS["r"] + "}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.iter(REL_NS + "Relationship") if r.get("Id") == rid)
     return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a serial number as a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode", "")) for f in styles.iterfind("m:numFmts/m:numFmt", NS)}
+    dated = {*map(str, range(14, 18)), "22", *(i for i, code in own.items() if re.search("[dy]", code.lower()))}
+    return {str(i) for i, xf in enumerate(styles.iterfind("m:cellXfs/m:xf", NS)) if xf.get("numFmtId") in dated}
+
+
+def _date_text(serial: str) -> str:
+    """The ISO date of a serial day number, with the time if it has one."""
+    moment = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
+
+
 def decode_workbook(content: bytes, sheet: str | None = None):
     """Yield (header, [(row_no, cells), ...]) rows of one workbook, streaming the sheet."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(MAIN + "si")]
+    dated = _date_styles(z)
     with z.open(_sheet_path(z, sheet)) as f:
         for _, row in ET.iterparse(f):
             if row.tag != MAIN + "row":
@@ -70,6 +89,8 @@ def decode_workbook(content: bytes, sheet: str | None = None):
                     continue
                 elif kind == "s":
                     val = shared[int(v.text)]
+                elif c.get("s") in dated and kind in (None, "n"):
+                    val = _date_text(v.text)
                 else:
                     val = v.text
                 cells[_col_index(c.get("r"))] = val
@@ -102,14 +123,19 @@ def workbook_rows(columns: list[str], sheet: str | None):
     return run
 
 
+def decode_workbooks(files: DataFrame, columns: list[str], sheet: str | None = None) -> DataFrame:
+    """file_path, row_no and the columns as text of every workbook in ``files`` (``path``, ``content``)."""
+    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
+                          + [T.StructField(c, T.StringType()) for c in columns])
+    return files.select("path", "content").mapInArrow(workbook_rows(columns, sheet), schema)
+
+
 def read_workbooks(spark: SparkSession, root: str, columns: list[str], sheet: str | None = None,
                    glob: str = "*.xlsx") -> DataFrame:
     """Sheet rows of every workbook below ``root``: file_path (relative to root), row_no, columns as text."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .load(root))
-    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    decoded = files.select("path", "content").mapInArrow(workbook_rows(columns, sheet), schema)
+    decoded = decode_workbooks(files, columns, sheet)
     # Listed paths are fully qualified URIs; keep the part below ``root``.
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
     full = F.col("file_path")

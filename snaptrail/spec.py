@@ -32,8 +32,6 @@ class RegisterSpec:
     unclassified_label: str = "Sin clasificar"
     fallback_description: str = "Cambio en otros campos"
     null_token: str = "nan"
-    # Upper bound of cleaned rows per side; None disables the guard.
-    max_rows: int | None = None
     order: tuple[str, str] = ("file_path", "row_no")
     extra: dict = field(default_factory=dict)
 

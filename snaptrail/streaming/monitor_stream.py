@@ -30,12 +30,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptrail.operators import diff, enrich
 from snaptrail.operators.clean import normalize_snapshot
-from snaptrail.operators.joins import broadcast_if_bounded
-from snaptrail.plans.monitor import LEDGER_COLUMNS, dedup, merge
+from snaptrail.operators.joins import broadcast_if_bounded, checked_broadcast
+from snaptrail.plans.monitor import LEDGER_COLUMNS, LEDGER_SCHEMA, dedup, merge
 from snaptrail.sources.catalog import previous_snapshot, snapshot_catalog
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.sources.tables import SNAPSHOT_FILES
@@ -48,6 +49,23 @@ def _paths(out: str) -> dict[str, str]:
             "snapshots": f"{out}/snapshots"}
 
 
+EPOCH = T.StructField("epoch", T.LongType())
+EPOCHS = T.StructType([T.StructField("run_date", T.DateType()), EPOCH])
+
+
+def change_schema(spec: RegisterSpec) -> T.StructType:
+    """The stored change sets; a stream that has not found any change yet reads as empty."""
+    types = {**spec.types, **{spec.prev(c): spec.types[c] for c in spec.watched}, "run_date": T.DateType(),
+             "row_no": T.LongType(), "lookup_row": T.LongType()}
+    names = [*diff.change_columns(spec), "division", "lookup_row"]
+    return T.StructType([*(T.StructField(c, types.get(c, T.StringType())) for c in names), EPOCH])
+
+
+def latest_epochs(spark: SparkSession, out: str) -> DataFrame:
+    """run_date, epoch: the epoch that stands for each restated run date."""
+    return read_ledger(spark, _paths(out)["epochs"], EPOCHS).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
+
+
 def signatures(catalog: DataFrame) -> DataFrame:
     """run_date, signature: the chosen files of a date and of its predecessor, as one text."""
     files = catalog.filter("chosen").groupBy("snapshot_date").agg(
@@ -89,11 +107,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataF
     """Absorb one micro-batch of manifest entries; returns the run dates restated."""
     p = _paths(out)
     before = read_ledger(spark, p["seen"], SNAPSHOT_FILES)
-    old_sig = {r[0]: r[1] for r in signatures(snapshot_catalog(before)).select("run_date", "signature").collect()}
     entries = batch.select(*SNAPSHOT_FILES.names)
     catalog = snapshot_catalog(before.unionByName(entries))
-    new_sig = {r[0]: r[1] for r in signatures(catalog).select("run_date", "signature").collect()}
-    changed = sorted(d for d, s in new_sig.items() if old_sig.get(d) != s)
+    old = signatures(snapshot_catalog(before)).select("run_date", "signature")
+    new = signatures(catalog).select("run_date", "signature")
+    changed = sorted(r[0] for r in new.join(old, ["run_date", "signature"], "left_anti").collect())
     if changed:
         cols = [*diff.change_columns(spec), "division"]
         # A new staging folder per attempt: a replayed batch never overwrites an earlier attempt's files.
@@ -105,7 +123,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataF
         try:
             result.write.mode("overwrite").partitionBy("run_date", "epoch").parquet(p["changes"])
             if start_ledgers is not None:
-                staged = spark.read.parquet(p["changes"]).filter(F.col("epoch") == epoch)
+                staged = read_ledger(spark, p["changes"], change_schema(spec)).filter(F.col("epoch") == epoch)
                 ledger_rows(start_ledgers, staged, changed).withColumn("epoch", F.lit(epoch)).write.mode(
                     "overwrite").partitionBy("run_date", "epoch").parquet(p["ledgers"])
         finally:
@@ -137,30 +155,20 @@ def start(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs
             .trigger(availableNow=True).start())
 
 
-def epoch_dates(epochs: DataFrame) -> list:
-    """The run dates that have an epoch (a small collect: one value per run date)."""
-    return [r[0] for r in epochs.select("run_date").collect()]
-
-
 def current_changes(spark: SparkSession, out: str, spec: RegisterSpec = REGISTER) -> DataFrame:
-    """The latest epoch of every run date's change set."""
-    p = _paths(out)
-    epochs = spark.read.parquet(p["epochs"]).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
-    changes = spark.read.parquet(p["changes"])
-    cols = [*diff.change_columns(spec), "division"]
-    # One row per run date: a table as small as the catalogue's dates.
-    return changes.join(broadcast_if_bounded(epochs, len(epoch_dates(epochs))), ["run_date", "epoch"]).select(*cols)
+    """The latest epoch of every run date's change set; empty before the first change."""
+    changes = read_ledger(spark, _paths(out)["changes"], change_schema(spec))
+    # One row per run date.
+    current = changes.join(checked_broadcast(latest_epochs(spark, out)), ["run_date", "epoch"])
+    return current.select(*diff.change_columns(spec), "division")
 
 
 def current_ledgers(spark: SparkSession, out: str, start_ledgers: DataFrame) -> DataFrame:
     """Ledgers after the stream: start rows of run dates never restated, plus the latest epoch of the others."""
-    p = _paths(out)
-    epochs = spark.read.parquet(p["epochs"]).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
-    n = len(epoch_dates(epochs))
-    restated = spark.read.parquet(p["ledgers"]).join(broadcast_if_bounded(epochs, n), ["run_date", "epoch"])
-    restated = restated.select(*LEDGER_COLUMNS)
-    untouched = start_ledgers.join(broadcast_if_bounded(epochs.select("run_date"), n), "run_date", "left_anti")
-    return dedup(untouched).select(*LEDGER_COLUMNS).unionByName(restated)
+    epochs = checked_broadcast(latest_epochs(spark, out))
+    restated = read_ledger(spark, _paths(out)["ledgers"], T.StructType([*LEDGER_SCHEMA.fields, EPOCH])).join(epochs, ["run_date", "epoch"])
+    untouched = start_ledgers.join(epochs.select("run_date"), "run_date", "left_anti")
+    return dedup(untouched).select(*LEDGER_COLUMNS).unionByName(restated.select(*LEDGER_COLUMNS))
 
 
 def run_monitor_stream(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs: DataFrame, out: str,

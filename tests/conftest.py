@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +15,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def spark():
     # Python workers import the package the same way the driver does.
     os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
-    ckpt = tempfile.mkdtemp(prefix="snaptrail-test-")
     s = (
         SparkSession.builder.master("local[4]")
         .appName("snaptrail-tests")
@@ -26,8 +24,6 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", ckpt)
     yield s
 
 

@@ -8,33 +8,24 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from snaptrail.functions import parse_run_date
 from snaptrail.plans import ledgers
 
 FOLDERS = ["sf0.01", "odd"]
-RUN_FORMS = ("%Y-%m-%d", "%d/%m/%Y", "%Y-%m-%d %H:%M:%S")
 
 
 def table(data_root, folder, name):
     return pq.read_table(f"{data_root}/{folder}/{name}.parquet").to_pylist()
 
 
-def run_day(text):
-    if text is None:
-        return None
-    t = text.strip()
-    for form in RUN_FORMS:
-        try:
-            return dt.datetime.strptime(t, form).date()
-        except ValueError:
-            pass
-    parts = t.split("/")
-    if len(parts) == 3 and all(p.isdigit() for p in parts) and len(parts[2]) == 2:
-        yy = int(parts[2])
-        try:
-            return dt.date(2000 + yy if yy <= 68 else 1900 + yy, int(parts[1]), int(parts[0]))
-        except ValueError:
-            return None
-    return None
+def run_days(spark, rows):
+    """The date of each run-date text, read by the parser that test_functions holds against written-out dates."""
+    texts = spark.createDataFrame([(t,) for t in {r["run_date"] for r in rows}], "t string")
+    return dict(map(tuple, texts.select("t", parse_run_date("t")).collect()))
+
+
+def iso(day):
+    return day.isoformat() if day else ""
 
 
 def display(v):
@@ -86,12 +77,12 @@ def test_search_matches_lowercased_display_text(spark, data_root, folder):
     cols = ["programme_code", "programme_name", "institution_name", "degree_level", "sector", "modality",
             "department", "municipality", "credits", "tuition", "period_unit", "registration_date", "field_broad",
             "division"]
-    want = set()
-    for r in table(data_root, folder, "ledger_entries"):
+    want, entries = set(), table(data_root, folder, "ledger_entries")
+    days = run_days(spark, entries)
+    for r in entries:
         if r["kind"] != "added":
             continue
-        d = run_day(r["run_date"])
-        text = " ".join([d.isoformat() if d else ""] + [display(r[c]) for c in cols]).lower()
+        text = " ".join([iso(days[r["run_date"]])] + [display(r[c]) for c in cols]).lower()
         if "pública" in text:
             want.add(r["ledger_row"])
     got = {r["ledger_row"] for r in ledgers.search_rows(spark, f"{data_root}/{folder}").collect()}
@@ -127,7 +118,7 @@ def test_report_sections(spark, data_root, folder):
     for section, (col, n) in tops.items():
         counts = Counter(r[col] if r[col] is not None else "N/A" for r in added)
         check_top(report.get(section, {}), counts, n)
-    timeline = Counter((run_day(r["run_date"]).isoformat() if run_day(r["run_date"]) else "") for r in added)
-    assert report["timeline"] == dict(timeline)
-    days = [run_day(r["run_date"]) for r in added if run_day(r["run_date"])]
+    day_of = run_days(spark, added)
+    assert report["timeline"] == dict(Counter(iso(day_of[r["run_date"]]) for r in added))
+    days = [day_of[r["run_date"]] for r in added if day_of[r["run_date"]]]
     assert report["last_run"]["rows"] == (sum(1 for d in days if d == max(days)) if days else len(added))

@@ -51,8 +51,8 @@ def test_plain_numeral_drops_trailing_fraction_zeros(spark):
 
 
 def test_display_text_of_doubles_and_dates(spark):
-    assert one_col(spark, [4200000.0, 4200000.5, None, 12345678.25], lambda c: display_string(c, "double"), "double") == [
-        "4200000", "4200000.5", "", "12345678.25"]
+    assert one_col(spark, [4200000.0, 4200000.5, None, 12345678.25, 1e-12, 0.1234567890123, -1.5e20, 0.0, float("nan")], lambda c: display_string(c, "double"), "double") == [
+        "4200000", "4200000.5", "", "12345678.25", "0.000000000001", "0.1234567890123", "-150000000000000000000", "0", ""]
     assert one_col(spark, [dt.date(2024, 3, 1), None], lambda c: display_string(c, "date"), "date") == ["2024-03-01", ""]
 
 

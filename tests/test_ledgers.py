@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaptrail.operators import analytics, ledger
 from snaptrail.plans import monitor
@@ -51,8 +53,22 @@ def test_partition_write_replaces_only_touched_dates(spark, tmp_path):
     schema = "code long, v string, run_date date"
     ledger_store.write_partitions(spark.createDataFrame([(1, "a", D1), (2, "b", D2)], schema), path)
     ledger_store.write_partitions(spark.createDataFrame([(3, "c", D2)], schema), path)
-    got = rows_of(spark.read.parquet(path), ["code", "v"])
-    assert got == [(1, "a"), (3, "c")]
+    read = ledger_store.read_partitions
+    assert rows_of(read(spark, path, T.StructType.fromDDL(schema)), ["code", "v"]) == [(1, "a"), (3, "c")]
+
+
+def test_a_write_stopped_before_publishing_leaves_the_ledger_readable(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "ledger"), T.StructType.fromDDL("code long, run_date date")
+    ledger_store.write_partitions(spark.createDataFrame([(1, D1), (2, None)], schema), path)
+
+    def stop(*_):
+        raise RuntimeError("stopped halfway")
+
+    with monkeypatch.context() as m:
+        m.setattr(ledger_store, "read_rows", stop)
+        with pytest.raises(RuntimeError):
+            ledger_store.write_partitions(spark.createDataFrame([(3, D1)], schema), path)
+    assert {r["code"] for r in ledger_store.read_partitions(spark, path, schema).collect()} == {1, 2}
 
 
 def test_merge_into_store_twice_equals_once(spark, tmp_path):
@@ -62,9 +78,12 @@ def test_merge_into_store_twice_equals_once(spark, tmp_path):
     ledger_store.write_partitions(base, path)
     batch = spark.createDataFrame([(D1, 1, "y", None, "f", 1, None), (D2, 2, "z", None, "f", 2, None)], schema)
     monitor.merge_into_store(spark, path, batch, ["programme_code", "run_date"], log, "added")
-    first = rows_of(spark.read.parquet(path), ["programme_code", "v"])
+    def stored():
+        return rows_of(ledger_store.read_partitions(spark, path, base.schema), ["programme_code", "v"])
+
+    first = stored()
     monitor.merge_into_store(spark, path, batch, ["programme_code", "run_date"], log, "added")
-    assert rows_of(spark.read.parquet(path), ["programme_code", "v"]) == first == [(1, "y"), (2, "z")]
+    assert stored() == first == [(1, "y"), (2, "z")]
 
 
 def _three_dates(spark, base):
@@ -91,6 +110,16 @@ def test_ingest_is_idempotent_and_keeps_versions(spark, tmp_path):
     assert set(index.values()) == {2}
 
 
+def test_archived_rows_stay_when_their_workbook_is_no_longer_landed(spark, tmp_path):
+    north = landed_file("in/north/registro 01-01-25.xlsx", [record("1"), record("2")])
+    south = landed_file("in/south/registro 01-01-25.xlsx", [record("3")])
+    out = str(tmp_path / "archive")
+    for rows in (north, south):
+        land = Landing(spark, write_tables(spark, str(tmp_path), rows))
+        assert archive.ingest(spark, land.catalog, land.rows, out) == 1
+    assert {r["programme_code"] for r in archive.read_archive(spark, out).collect()} == {1, 2, 3}
+
+
 def test_replay_per_run_equals_one_merge(spark, tmp_path):
     root = _three_dates(spark, str(tmp_path))
     stepwise = monitor.replay_ledger_history(spark, root, out=str(tmp_path / "replay"))
@@ -116,6 +145,13 @@ def test_global_position_matches_a_sort(spark):
     assert got == {t[2]: i + 1 for i, t in enumerate(ranked)}
 
 
+def test_positions_are_distinct_when_other_columns_follow(spark):
+    df = spark.range(400_000, numPartitions=4).select((F.col("id") * 7919 % 1009).alias("code"), "id", F.lit("x").alias("extra"))
+    placed = analytics.global_position(df, [F.col("code").asc(), F.col("id").desc()], partitions=7)
+    n, low, high = placed.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert (n, low, high) == (400_000, 1, 400_000)
+
+
 def test_top_lists_match_brute_force_counts(spark):
     rnd = random.Random(3)
     data = [(rnd.choice(["a", "b", "c", None]), rnd.choice(["x", "y"])) for _ in range(200)]

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from snaptrail.plans import ledgers, monitor, pair
-from tests.test_brute_force import check_top, first_field, run_day, table
+from tests.test_brute_force import check_top, first_field, iso, run_days, table
 
 
 def test_monitor_run_returns_the_enriched_changes(spark, data_root, tmp_path):
@@ -55,8 +55,8 @@ def test_modified_report(spark, data_root):
         out.setdefault(r["section"], {})[r["label"]] = r["value"]
     check_top(out["field"], Counter(first_field(r["description"]) for r in changes), 15)
     check_top(out["institution"], Counter(r["institution_name"] or "N/A" for r in changes), 12)
-    timeline = Counter((run_day(r["run_date"]).isoformat() if run_day(r["run_date"]) else "") for r in changes)
-    assert out["timeline"] == dict(timeline)
+    days = run_days(spark, changes)
+    assert out["timeline"] == dict(Counter(iso(days[r["run_date"]]) for r in changes))
 
 
 def test_historical_analysis_is_its_two_figures(spark, data_root, tmp_path):
