@@ -1,8 +1,10 @@
 WITH
 -- @snapshots
-, cells AS (
-  UNPIVOT (SELECT c.snapshot_date, r.* EXCLUDE (file_path, row_no, from_end) FROM ranked r JOIN catalog c USING (file_path) WHERE c.chosen AND from_end > 2)
-  INCLUDE NULLS ON COLUMNS(* EXCLUDE (snapshot_date)) INTO NAME column_name VALUE value
+, landed AS (
+  SELECT c.snapshot_date, r.* EXCLUDE (file_path, row_no, from_end) FROM ranked r JOIN catalog c USING (file_path) WHERE c.chosen AND from_end > 2
+),
+cells AS (
+  SELECT * FROM landed UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (snapshot_date))))
 ),
 marked AS (
   SELECT snapshot_date, column_name,
