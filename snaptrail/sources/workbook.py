@@ -105,6 +105,8 @@ def workbook_rows(columns: list[str], sheet: str | None):
     def run(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                if not zipfile.is_zipfile(io.BytesIO(content)):
+                    continue  # the download broke off
                 header, out = None, {n: [] for n in names}
                 for sheet_row, cells in decode_workbook(content, sheet):
                     if header is None:
@@ -124,7 +126,11 @@ def workbook_rows(columns: list[str], sheet: str | None):
 
 
 def decode_workbooks(files: DataFrame, columns: list[str], sheet: str | None = None) -> DataFrame:
-    """file_path, row_no and the columns as text of every workbook in ``files`` (``path``, ``content``)."""
+    """file_path, row_no and the columns as text of every workbook in ``files`` (``path``, ``content``).
+
+    A download that broke off is no workbook and gives no rows; its repetition
+    lands as a file of its own.
+    """
     schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in columns])
     return files.select("path", "content").mapInArrow(workbook_rows(columns, sheet), schema)

@@ -6,11 +6,12 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from snaptrail.plans import fingerprint, history, ledgers, monitor
 from snaptrail.sources.tables import LEDGER_CHANGES, LEDGER_ENTRIES, REGISTER_TEXT
-from snaptrail.sources.workbook import decode_workbook
+from snaptrail.sources.workbook import decode_workbook, workbook_rows
 from tests.builders import landed_file, record, write_tables
 
 DAYS = [dt.date(2025, m, 1) for m in range(1, 6)]
@@ -132,3 +133,9 @@ def test_workbook_dates_and_missing_sheets():
     assert list(decode_workbook(workbook("Programas"), "Programas")) == [(1, {0: "2022-07-30", 1: "44772", 2: "x"})]
     with pytest.raises(ValueError, match="Programas"):
         list(decode_workbook(workbook("Portada"), "Programas"))
+
+
+def test_a_download_that_broke_off_gives_no_rows():
+    whole = workbook("Programas")
+    batch = pa.RecordBatch.from_pydict({"path": ["a.xlsx"], "content": [whole[: len(whole) // 2]]})
+    assert list(workbook_rows(["credits"], "Programas")([batch])) == []
