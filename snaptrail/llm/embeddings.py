@@ -1,10 +1,12 @@
-"""Group near-copies of embedding vectors by sorted projection passes.
-
-A pass hashes every vector to the signs of 64 random projections and sorts the
-vectors by these bits.  Close vectors agree in most signs, so they tend to stand
-close together; each is compared with a bounded number of neighbours.  Passes
-with other projections find what one pass misses, and their verified pairs are
-united to groups.  Within the groups, all links are then counted exactly.
+"""Group near-copies of embedding vectors by random-projection passes.
+
+A pass deals the vectors into buckets by the signs of a few random projections
+and compares all vectors of a bucket.  Close vectors agree in most signs, and
+passes with other projections find what one pass misses.  The number of signs and
+passes follows from the number of vectors and from how close they stand, so that
+a pair at the threshold is found with probability ``RECALL`` whatever the size;
+where it costs least, a single bucket compares all pairs.  Found pairs are united
+to groups, and within the groups all links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -17,14 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrail.llm.common import table
+from snaptrail.llm.common import fitted, table
 from snaptrail.llm.components import smallest_linked, spanning_links
 from snaptrail.session import stored
 
 THRESHOLD = 0.9
-PASSES = 16
-NEIGHBOURS = 64
+#: Probability that the passes compare two vectors whose cosine is just the threshold; closer ones are missed less often.
+RECALL = 0.999
+#: Vectors of a bucket or group that one task compares with as many others.
 BLOCK = 2_000
+#: Moving a vector to a bucket costs about as much as comparing it with so many others.
+MOVE = 4_000
+#: Vectors that show how close the others stand, and most signs of a pass.
+SAMPLE = 1_000
+MOST_SIGNS = 30
 
 
 def comparable(vector: Column) -> Column:
@@ -49,61 +57,76 @@ def component_type(vectors: DataFrame) -> str:
     return "f4" if vectors.schema["vector"].dataType.elementType == T.FloatType() else "f8"
 
 
-def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """Each vector (``id``, ``vector``) once for each pass, with its projection signs as ``key``."""
+def passes_needed(signs: int, threshold: float, recall: float) -> int:
+    """How many passes put two vectors at the threshold into one bucket at least once, with probability ``recall``."""
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** signs
+    return int(np.ceil(np.log1p(-recall) / np.log1p(-min(together, recall))))
+
+
+def cheapest_passes(sample: pd.Series, kind: str, vectors: int, threshold: float, recall: float) -> tuple[int, int]:
+    """Signs and passes that reach ``recall`` among so many vectors with the least work.
+
+    The angles within the packed ``sample`` tell how many vectors share a bucket.
+    They bear on the work only: each choice reaches the recall.
+    """
+    angles = []
+    for _, rows in sample.groupby(sample.map(len)):
+        x = directions(rows, kind)
+        angles.append(np.arccos(np.clip(x @ x.T, -1, 1))[~np.eye(len(x), dtype=bool)])
+    agree = 1 - np.concatenate(angles) / np.pi
+    pairs = max(1, len(sample) * (len(sample) - 1))
+    choices = [(signs, passes_needed(signs, threshold, recall)) for signs in range(MOST_SIGNS + 1)]
+    return min(choices, key=lambda c: c[1] * (MOVE + vectors * (agree ** c[0]).sum() / pairs))
+
+
+def with_buckets(vectors: DataFrame, signs: int, passes: int) -> DataFrame:
+    """``id``, ``width``, ``vector`` as bytes, and ``buckets``: the signs of each pass as a number."""
     kind = component_type(vectors)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             packed = pack(batch["vector"])
             for width, rows in packed.groupby(packed.map(len)):
-                x, ids = directions(rows, kind), batch.loc[rows.index, "id"]
-                for n in range(passes):
-                    planes = np.random.default_rng([n, width]).standard_normal((x.shape[1], 64))
-                    key = np.packbits(x @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
-                    yield pd.DataFrame({"width": width, "pass": n, "key": key, "id": ids, "vector": rows})
-
-    return vectors.select("id", "vector").mapInPandas(hashed, "width int, pass int, key long, id long, vector binary")
-
-
-def ranked(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``rank``, the position of each row in the order of the columns, from 0 without gaps."""
-    row = F.monotonically_increasing_id()  # partition number and row number
-    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row), "sorted")
-    part = F.shiftright("_row", 33)
-    # One count for each partition.
-    counts = sorted((r["part"], r["count"]) for r in ranged.groupBy(part.alias("part")).count().collect())
-    before, starts = 0, []
-    for number, count in counts:
-        starts += [F.lit(number), F.lit(before)]
-        before += count
-    offset = F.create_map(*starts)[part] if starts else F.lit(0)
-    return ranged.withColumn("rank", offset.cast("long") + F.col("_row").bitwiseAND((1 << 33) - 1)).drop("_row")
-
-
-def neighbour_links(vectors: DataFrame, threshold: float, passes: int, neighbours: int) -> DataFrame:
-    """Links ``a``, ``b`` between vectors that are neighbours in a pass and close enough."""
+                x = directions(rows, kind)
+                planes = np.random.default_rng(width).standard_normal((x.shape[1], passes * signs))
+                above = (x @ planes > 0).reshape(len(x), passes, signs)
+                yield pd.DataFrame({"id": batch.loc[rows.index, "id"], "width": width, "vector": rows,
+                                    "buckets": list(above @ (1 << np.arange(signs)))})
+
+    return vectors.select("id", "vector").mapInPandas(hashed, "id long, width int, vector binary, buckets array<long>")
+
+
+def part_pairs(group: Column, part: Column, parts: Column) -> Column:
+    """The cells in which a part of a group meets the group's parts: structs of ``group`` and the parts ``i`` <= ``j``."""
+    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(
+        group.alias("group"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
+
+
+def close_links(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect the vectors which share a bucket in a pass and are close enough."""
     kind = component_type(vectors)
-    rows = ranked(sort_keys(vectors, passes), "width", "pass", "key", "id")
-    # Blocks overlap by the neighbours that the last rows of a block have in the next.
-    block = F.floor(F.col("rank") / BLOCK)
-    blocks = F.when((F.col("rank") % BLOCK < neighbours) & (block > 0), F.array(block - 1, block)).otherwise(F.array(block))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rank")
-        first, second = [], []
-        for _, run in rows.groupby(["width", "pass"]):
-            x, ids = directions(run["vector"], kind), run["id"].to_numpy()
-            for apart in range(1, min(neighbours, len(run) - 1) + 1):
-                near = np.einsum("ij,ij->i", x[:-apart], x[apart:]) >= threshold
-                first.append(ids[:-apart][near])
-                second.append(ids[apart:][near])
-        if not first:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        nodes, roots = spanning_links(np.concatenate(first), np.concatenate(second))
+    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    n = vectors.count()
+    signs, passes = fitted(sample, lambda rows: cheapest_passes(pack(rows["vector"]), kind, n, threshold, recall)) or (0, 1)
+    hashed = stored(with_buckets(vectors, signs, passes), "vector-buckets")
+    bucket = ["width", "pass", "bucket"]
+    large = stored(hashed.select("width", F.posexplode("buckets").alias("pass", "bucket")).groupBy(bucket)
+                   .agg(F.count("*").alias("n")).where(F.col("n") > BLOCK), "large-buckets")
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / BLOCK)
+    part = F.pmod(F.xxhash64("id"), parts)
+    dealt = hashed.select("id", "width", "vector", F.posexplode("buckets").alias("pass", "bucket")).join(large, bucket, "left").select(
+        "id", "width", "pass", "vector", part.alias("part"), F.explode(part_pairs(F.col("bucket"), part, parts)).alias("cell"))
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        i, j = key[-2:]
+        x, ids = directions(rows["vector"], kind), rows["id"].to_numpy()
+        a = rows["part"].to_numpy() == i
+        b = a if i == j else ~a
+        first, second = np.nonzero(x[a] @ x[b].T >= threshold)
+        nodes, roots = spanning_links(ids[a][first], ids[b][second])
         return pd.DataFrame({"a": nodes, "b": roots})
 
-    return rows.withColumn("block", F.explode(blocks)).groupBy("block").applyInPandas(compare, "a long, b long")
+    return dealt.groupBy("width", "pass", "cell.group", "cell.i", "cell.j").applyInPandas(compare, "a long, b long")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -118,11 +141,9 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     tasks = max(1, (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK)
     parts = F.ceil(F.col("n") / BLOCK)
     part = F.pmod(F.xxhash64("id"), parts)
-    none, first = F.lit(-1).cast("long"), F.lit(0).cast("long")
+    none = F.lit(-1).cast("long")
     shared = F.struct(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).alias("group"), none.alias("i"), none.alias("j"))
-    own = F.transform(F.sequence(first, parts - 1), lambda other: F.struct(
-        F.col("component_id").alias("group"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
-    cells = F.when(parts == 1, F.array(shared)).otherwise(own)
+    cells = F.when(parts == 1, F.array(shared)).otherwise(part_pairs(F.col("component_id"), part, parts))
     dealt = members.join(sizes, F.col("component_id") == F.col("_group")).select(
         "id", "component_id", "vector", "copies", part.alias("part"), F.explode(cells).alias("cell"))
 
@@ -146,11 +167,12 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def group_vectors(vectors: DataFrame, threshold: float = THRESHOLD, passes: int = PASSES, neighbours: int = NEIGHBOURS) -> DataFrame:
+def group_vectors(vectors: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for each row of ``vectors`` (``vec_id``, ``embedding``).
 
     Vectors link if their cosine is at least ``threshold``; ``component_id`` is the
-    smallest id that links lead to.  Equal vectors are compared once, whatever
+    smallest id that links lead to.  Two vectors at the threshold are compared with
+    probability ``recall``, closer ones with a higher one.  Equal vectors are compared once, whatever
     their number.  Vectors that are null, zero or hold a null or non-finite
     component, and vectors of different lengths, do not link.
     """
@@ -158,7 +180,7 @@ def group_vectors(vectors: DataFrame, threshold: float = THRESHOLD, passes: int
     distinct = rows.where(comparable(F.col("embedding"))).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumnRenamed("embedding", "vector"), "vectors")
     groups = stored(smallest_linked(distinct.select(F.col("id").alias("node"), "id"), "node",
-                                    neighbour_links(distinct, threshold, passes, neighbours)), "vector-groups")
+                                    close_links(distinct, threshold, recall)), "vector-groups")
     members = distinct.join(groups, F.col("id") == F.col("node")).drop("node")
     links = count_links(members, threshold).withColumnRenamed("id", "_id")
     known = members.join(links, F.col("id") == F.col("_id"), "left").select(

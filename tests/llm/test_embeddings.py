@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from snaptrail.llm import embeddings
 from tests.llm.test_simhash import groups_of
@@ -30,5 +31,43 @@ def test_links_and_groups_of_all_pairs(spark, monkeypatch):
     assert found[1_006]["n_links"] == found[1_007]["n_links"] == 1
 
 
+def pairs_at(cosine: float, x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """For each unit vector another one at the given cosine."""
+    away = rng.standard_normal(x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    return cosine * x + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def linked(spark, x: np.ndarray) -> list[int]:
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    return [r["n_links"] for r in embeddings.group_vectors(rows).orderBy("vec_id").collect()]
+
+
+def test_pairs_among_many_vectors_that_stand_nearly_as_close(spark):
+    rng = np.random.default_rng(5)
+    x = np.sqrt(0.7) * np.eye(64)[0] + np.sqrt(0.3) * rng.standard_normal((6_000, 64)) / 8
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = np.concatenate([x, pairs_at(0.901, x[:200], rng)])
+    assert linked(spark, x) == ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_recall_of_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MOVE", 1)  # small buckets, as a large table has them
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((3_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = linked(spark, np.concatenate([x, pairs_at(0.901, x[:1_000], rng)]))
+    assert sum(found[:1_000]) >= 995 and sum(found[1_000:3_000]) == 0
+
+
+def test_passes_reach_the_recall_at_every_size():
+    x = np.random.default_rng(7).standard_normal((500, 64))
+    sample = embeddings.pack(pd.Series(list(x)))
+    plans = [embeddings.cheapest_passes(sample, "f8", n, 0.9, 0.999) for n in (10_000, 1_000_000, 100_000_000)]
+    together = 1 - np.arccos(0.9) / np.pi
+    assert plans[0] == (0, 1) and plans[1][0] < plans[2][0]
+    assert all(1 - (1 - together**signs) ** passes >= 0.999 for signs, passes in plans)
+
+
 def test_empty_table(spark):
     assert embeddings.group_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
