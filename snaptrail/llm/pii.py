@@ -24,6 +24,9 @@ class Kind:
     ``pattern`` proposes spans, ``valid`` confirms the matched text, ``hint`` is
     a cheap test that a text can hold the kind at all.  ``score`` is that of a
     confirmed span; a context word in the 40 characters before it adds 0.3.
+    With ``ahead``, the pattern takes one character only and looks ahead at the
+    span, its first group: a span that is not confirmed then hides none that
+    begins within it.
     """
 
     name: str
@@ -32,6 +35,7 @@ class Kind:
     score: float
     context: str
     valid: Callable[[Column], Column] = lambda match: F.lit(True)
+    ahead: bool = False
 
 
 def digits(match: Column) -> Column:
@@ -67,6 +71,22 @@ def digit_count(low: int, high: int) -> Callable[[Column], Column]:
 
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+#: Countries by the length of their bank account numbers (ISO 13616, and countries that use its form without being registered).
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Bank account numbers, each in the length of its country."""
+    forms = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_COUNTRIES.items()]
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join(forms)})(?![A-Za-z0-9]))[A-Z]"
+
+
 # Repeated groups are possessive and runs start at their first character: the matches
 # stay the same, but long runs need neither a deep stack nor quadratic time.
 KINDS = (
@@ -77,8 +97,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", 0.7, "card|visa|credit|payment",
          lambda m: digit_count(12, 19)(m) & luhn(m)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.6, "phone|tel|call|mobile|fax", digit_count(9, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
-         0.9, "iban|account|bank", mod97),
+    Kind("iban", account_pattern(), "[A-Z]{2}[0-9]{2}", 0.9, "iban|account|bank", mod97, ahead=True),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]", 0.3, r"ssn|social security"),
 )
 BASE = ("email", "ip", "card", "phone")
@@ -92,15 +111,15 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def part_length(part: Column) -> Column:
-    return F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+    return F.length(part["gap"]) + part["taken"]
 
 
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed spans of one kind: structs of start, rank, kind, end, match and score."""
     pattern = F.lit(kind.pattern)
     # The text between two matches gives each match its position.
-    parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(int(kind.ahead))), lambda gap, match: F.struct(
+        gap.alias("gap"), match.alias("match"), F.when(match.isNull(), 0).otherwise(1 if kind.ahead else F.length(match)).alias("taken")))
     empty = F.array().cast("array<struct<start:int,match:string,before:string>>")
 
     def place(state: Column, part: Column) -> Column:

@@ -52,6 +52,15 @@ def test_bank_accounts_need_their_checksum(spark):
     assert ("iban", 4, 31) in first and not [s for s in second if s[0] == "iban"]
 
 
+def test_bank_accounts_end_where_their_country_says(spark):
+    accounts = ["NO9386011117947", "BE68539007547034", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19",
+                "FR1420041010050500013M02606", "MT84MALT011000012345MTLCAST001S"]
+    texts = [before + account + after for account in accounts for before in ("", "BE12 ", "AB12 ") for after in ("", " BIC COBADEFFXXX", " 500 EUR", " A 1")]
+    for text, spans in zip(texts, found(spark, texts), strict=True):
+        start = 5 if text[2:5] == "12 " else 0
+        assert [text[a:b] for kind, a, b in spans if kind == "iban"] == [next(x for x in accounts if text.startswith(x, start))], text
+
+
 def test_weak_kinds_need_context(spark):
     assert found(spark, ["ssn: 078-05-1120", "part 078-05-1120"]) == [[("ssn", 5, 16)], []]
 
