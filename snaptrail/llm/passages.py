@@ -1,17 +1,16 @@
 """Remove passages that stand more than once in a corpus.
 
-A passage is any string of ``length`` bytes.  The repeated ones are the equal
-groups of a radix sort of all suffixes that looks no deeper than ``length``
-bytes.  Sorting every suffix of a large corpus would move many times its size,
-so only sampled suffixes are sorted, and each stands for the passages around it:
+A passage is any string of ``length`` bytes.  Sorting the suffixes of a large
+corpus to find the repeated ones would move many times its size.  Instead, sampled
+positions are grouped by hashes, and each stands for the passages around it:
 
 * The sample of a passage is the smallest hash among its first positions.  Equal
   passages have the same sample, and neighbouring passages share one.
-* First digit: the bytes that all passages of a sample have in common.  Samples
+* First hash: the bytes that all passages of a sample have in common.  Samples
   that are alone in their group have no repeated passage and are done.
-* Second digit: everything its passages cover.  Groups in which it is the same
+* Second hash: everything its passages cover.  Groups in which it is the same
   everywhere are repeated as a whole.
-* Last digits: only samples in mixed groups, where copies begin or end, compare
+* Last comparison: only samples in mixed groups, where copies begin or end, compare
   their passages one by one.
 """
 
@@ -64,7 +63,7 @@ def signed(values: list[int]) -> np.ndarray:
 
 
 def sampled_suffixes(docs: DataFrame, length: int, choice: int) -> DataFrame:
-    """The samples of all documents (``ref``, ``text``) with their first two digits."""
+    """The samples of all documents (``ref``, ``text``) with their two hashes."""
     common = length - choice + 1
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
