@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.common import table, word_hashes
+from snaptrail.llm.common import table, word_hashes, words_of
 from snaptrail.session import stored
 
 #: Word positions that count (1) and that are ignored (0).
@@ -42,11 +42,15 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Items as word hashes, and for each mask their seeds in order with the item and position they come from."""
+    """Items as word hashes, and for each mask their seeds in order with the item and position they come from.
+
+    ``short`` has the ids of the items that are too short for a seed, by their words.
+    """
 
     ids: list
     items: list[np.ndarray]
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    short: dict[tuple[bytes, ...], list]
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Benchmark:
@@ -58,7 +62,11 @@ class Benchmark:
             hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
             order = np.argsort(hashes, kind="stable")
             tables.append((hashes[order], item[order], at[order]))
-        return cls(ids, items, tables)
+        short = {}
+        for item_id, text, words in zip(ids, texts, items, strict=True):
+            if 0 < len(words) < SEED_WORDS:
+                short.setdefault(tuple(words_of(text)), []).append(item_id)
+        return cls(ids, items, tables, short)
 
     def filters(self) -> list[np.ndarray]:
         """For each mask a bit field that nearly all foreign seeds miss."""
@@ -86,6 +94,8 @@ class Benchmark:
     def search(self, text: str | None, filters: list[np.ndarray]) -> list[tuple]:
         """Item id, first word in the document and agreeing share of each item found in a text."""
         words, found = word_hashes(text), []
+        if len(words) < SEED_WORDS:
+            return [(i, 0, 1.0) for i in self.short.get(tuple(words_of(text)), [])]
         for i, starts in self.hits(words, filters).items():
             needed = min(SIMILARITY * len(self.items[i]), ENOUGH_WORDS)
             covered, start = longest_agreement(words, self.items[i], starts)
@@ -118,15 +128,13 @@ def longest_agreement(words: np.ndarray, item: np.ndarray, starts: np.ndarray) -
 def benchmark_parts(benchmark: DataFrame, part_chars: int = 100_000_000) -> list[Benchmark]:
     """The benchmark (``item_id``, ``text``) in parts that are small enough to send to every task.
 
-    There is one part for each ``part_chars`` characters.  Items of fewer than five
-    words tell nothing about a document and are left out.
+    There is one part for each ``part_chars`` characters.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars
     found = []
     for n in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == n).collect()
-        rows = [r for r in rows if len(word_hashes(r["text"])) >= SEED_WORDS]
         found.append(Benchmark.of([r["item_id"] for r in rows], [r["text"] for r in rows]))
     return found
 
@@ -149,7 +157,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` is the word of the document where the item would begin, ``share`` the
     part of the item's words that agree.  An item is found if at least 80 % of it,
     or a stretch of 13 words, agrees in runs of five words with at most one
-    replaced.  Null and empty texts contain nothing.
+    replaced.  Items of fewer than five words would be found in unrelated texts, so
+    only a document of exactly their words contains them.  Null and empty texts
+    contain nothing.
     """
     found = None
     for part in benchmark_parts(benchmark):

@@ -32,6 +32,14 @@ def test_items_are_found_through_replaced_words(spark):
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == set(range(len(texts) + len(ODD_TEXTS))) - {d for d, _ in expected}
 
 
+def test_short_items_are_found_as_whole_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "who wrote hamlet"), (3, "yes"), (4, "..."), (5, "one two three four five")], "item_id long, text string")
+    docs = documents(spark, ["who wrote HAMLET", "tell me who wrote hamlet", "wrote hamlet who", "Yes!", "!", None, "one two three four five"])
+    rows = decontamination.find_contamination(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 1, 0, 1.0), (0, 2, 0, 1.0), (3, 3, 0, 1.0), (6, 5, 0, 1.0)]
+    assert {r["doc_id"] for r in decontamination.without_contamination(docs, benchmark).collect()} == {1, 2, 4, 5}
+
+
 def test_empty_tables_and_benchmark_in_parts(spark):
     benchmark = spark.createDataFrame([(i, words(random.Random(i), 20)) for i in range(6)], "item_id long, text string")
     parts = decontamination.benchmark_parts(benchmark, part_chars=150)
