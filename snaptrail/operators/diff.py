@@ -25,6 +25,10 @@ from snaptrail.operators.joins import checked_broadcast
 from snaptrail.spec import REGISTER, RegisterSpec
 
 
+#: Optional column of a snapshot table: names of the columns that a row's file does not have.
+LACKS = "lacks"
+
+
 def _pairs(pairs: DataFrame) -> DataFrame:
     return checked_broadcast(pairs.select("run_date", "previous_date"))
 
@@ -133,25 +137,35 @@ def text_form(c: Column, dtype: T.DataType, null_token: str) -> Column:
     return strip_ws(F.coalesce(s, F.lit(null_token)))
 
 
-def describe(spec: RegisterSpec = REGISTER) -> Column:
+def comparable(name: str, columns: list[str], spec: RegisterSpec = REGISTER) -> Column:
+    """Whether the files of both aligned rows have the column; true if nothing is said about it."""
+    if LACKS not in columns:
+        return F.lit(True)
+    return ~F.array_contains(F.concat(LACKS, spec.prev(LACKS)), name)
+
+
+def describe(columns: list[str], spec: RegisterSpec = REGISTER) -> Column:
     """'field: old → new' for every watched field whose trimmed text differs, joined by ' | '."""
     parts = []
     for name in spec.watched:
         dtype = spec.types[name]
         new = text_form(F.col(name), dtype, spec.null_token)
         old = text_form(F.col(spec.prev(name)), dtype, spec.null_token)
-        parts.append(F.when(new != old, F.concat(F.lit(f"{name}: "), old, F.lit(" → "), new)))
+        parts.append(F.when((new != old) & comparable(name, columns, spec), F.concat(F.lit(f"{name}: "), old, F.lit(" → "), new)))
     text = F.concat_ws(" | ", *parts)
     return F.when(text == "", F.lit(spec.fallback_description)).otherwise(text)
 
 
 def modified(aligned: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
-    """Aligned pairs that differ in at least one watched column, with their description."""
+    """Aligned pairs that differ in at least one watched column, with their description.
+
+    A column that the file of either row lacks is not compared (see ``LACKS``).
+    """
     cond = None
     for name in spec.watched:
-        d = differs(F.col(name), F.col(spec.prev(name)), spec.types[name])
+        d = differs(F.col(name), F.col(spec.prev(name)), spec.types[name]) & comparable(name, aligned.columns, spec)
         cond = d if cond is None else (cond | d)
-    return aligned.filter(cond).withColumn("description", describe(spec))
+    return aligned.filter(cond).withColumn("description", describe(aligned.columns, spec))
 
 
 def change_columns(spec: RegisterSpec = REGISTER) -> list[str]:
@@ -185,7 +199,7 @@ def diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> D
         *spec.order, *names, *[v.alias(k) for k, v in prev_nulls.items()],
         F.lit(None).cast("string").alias("description"),
     )
-    mod = modified(align(snaps, pairs, spec, spec.watched), spec).select(
+    mod = modified(align(snaps, pairs, spec, (*spec.watched, LACKS)), spec).select(
         F.lit("modified").alias("kind"), "run_date", F.lit(spec.active_label).alias("status"),
         *spec.order, *names, *[spec.prev(c) for c in spec.watched], "description",
     )

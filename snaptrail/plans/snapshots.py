@@ -29,19 +29,23 @@ class Landing:
     With ``archive`` (a folder written by ``sources.archive.ingest``) snapshots
     are read from the typed archive, pruned to the wanted snapshot_date
     partitions, instead of being cleaned again from the landed rows: the way
-    to run history jobs over a large register.
+    to run history jobs over a large register.  ``tables`` gives landed tables
+    that do not lie below the folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: RegisterSpec = REGISTER, archive: str | None = None,
-                 as_of=None):
+                 as_of=None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.spec = spec
         self.archive = archive
         # Only snapshots dated on or before ``as_of`` exist for this landing (a run as of a past date).
         self.as_of = as_of
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.root, name)
 
     @property

@@ -1,8 +1,8 @@
 """Typed snapshot archive: every catalogued workbook's cleaned rows, one partition per workbook.
 
 Ingest is idempotent and restartable: only files that the archive index does
-not list are written, each to the partition of its date, version and folder,
-and the index is appended after the data.  A stop between the two leaves
+not list are written, each to a partition of its own below its date, version
+and folder, and the index is appended after the data.  A stop between the two leaves
 partitions that the next run writes again with identical content.  Stored files
 are never rewritten, so they stay when their workbooks are no longer landed.
 ``chosen`` is not stored: it is derived from the index when the archive is
@@ -39,6 +39,8 @@ def read_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 PARTITION = ("snapshot_date", "version", "folder")
+#: Two names can give the same date, version and folder; the file keeps their partitions apart.
+FILE = "file_id"
 
 
 def ingest(spark: SparkSession, catalog: DataFrame, rows: DataFrame, root: str, spec: RegisterSpec = REGISTER) -> int:
@@ -52,12 +54,13 @@ def ingest(spark: SparkSession, catalog: DataFrame, rows: DataFrame, root: str,
     if not n_files:
         return 0
     tagged = rows.join(broadcast_if_bounded(new_files.select("file_path", *PARTITION), n_files), "file_path")
+    tagged = tagged.withColumn(FILE, F.sha1("file_path"))
     flagged = with_footer_flag(tagged, spec.footer_rows, n_files)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         for part, path in ((normalize_flagged(flagged, spec), p["data"]), (rejected_flagged(flagged, spec), p["quarantine"])):
-            part.write.mode("overwrite").partitionBy(*PARTITION).parquet(path)
+            part.write.mode("overwrite").partitionBy(*PARTITION, FILE).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     new_files.coalesce(1).write.mode("append").parquet(p["index"])
@@ -69,7 +72,7 @@ def read_data(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER) ->
     text = [T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
     parts = [f for f in INDEX.fields if f.name in PARTITION]
     schema = T.StructType([*text, *(T.StructField(c, t) for c, t in spec.columns), *parts])
-    return read_ledger(spark, _paths(root)["data"], schema)
+    return read_ledger(spark, _paths(root)["data"], schema.add(FILE, T.StringType())).drop(FILE)
 
 
 def read_archive(spark: SparkSession, root: str, spec: RegisterSpec = REGISTER) -> DataFrame:
@@ -100,4 +103,4 @@ def archive_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["quarantine"])
+    return spark.read.parquet(_paths(root)["quarantine"]).drop(FILE)

@@ -15,6 +15,8 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -38,7 +40,14 @@ def _col_index(ref: str) -> int:
 
 
 def _text(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(MAIN + "t"))
+    """The whole text of a cell, also if parts of it are formatted; reading aids (``rPh``) are no part of it."""
+    parts = [t for child in elem if child.tag != MAIN + "rPh" for t in child.iter(MAIN + "t")]
+    return "".join(t.text or "" for t in parts)
+
+
+def _number(text: str) -> str:
+    """A number in plain digits."""
+    return format(Decimal(text), "f") if "e" in text.lower() else text
 
 
 def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
@@ -92,48 +101,67 @@ def decode_workbook(content: bytes, sheet: str | None = None):
                 elif c.get("s") in dated and kind in (None, "n"):
                     val = _date_text(v.text)
                 else:
-                    val = v.text
+                    val = _number(v.text) if kind in (None, "n") else v.text
                 cells[_col_index(c.get("r"))] = val
             yield int(row.get("r")), cells
             row.clear()
 
 
-def workbook_rows(columns: list[str], sheet: str | None):
-    """mapInArrow function: binaryFile batches in, sheet-row batches out (file_path as listed)."""
-    names = ["file_path", "row_no", *columns]
+def sheet_batches(content: bytes, path: str, columns: list[str], sheet: str | None, required: tuple[str, ...], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """The rows of one workbook and, last, its report; a workbook that cannot be read completely has only a report."""
+    batches: list[pa.RecordBatch] = []
+    header, rows, problem, lacks = None, [], None, columns
+    try:
+        for sheet_row, cells in decode_workbook(content, sheet):
+            if header is None:
+                header = {cells[i]: i for i in cells}
+                lacks = [c for c in columns if c not in header]
+                missing = [c for c in required if c not in header]
+                if missing:
+                    raise ValueError(f"no column {missing[0]!r}")
+                continue
+            rows.append({"file_path": path, "row_no": sheet_row - 1, **{c: cells.get(header[c]) for c in columns if c in header}})
+            if len(rows) >= BATCH_ROWS:
+                batches.append(pa.RecordBatch.from_pylist(rows, schema=schema))
+                rows = []
+        if header is None and required:
+            raise ValueError("no header row")
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, NotImplementedError, LookupError, ValueError, StopIteration) as e:
+        problem, batches, rows = str(e) or type(e).__name__, [], []
+    rows.append({"file_path": path, "problem": problem, "lacks": lacks})
+    return [*batches, pa.RecordBatch.from_pylist(rows, schema=schema)]
+
+
+def decode_sheets(files: DataFrame, columns: list[str], sheet: str | None = None, required: tuple[str, ...] = ()) -> DataFrame:
+    """The sheet rows of every workbook in ``files`` (``path``, ``content``), and a report row for each workbook.
+
+    Sheet rows have file_path, row_no and the columns as text.  A report row has
+    no row_no; ``lacks`` lists the columns that the sheet does not have, and
+    ``problem`` says why the workbook gives no rows: it cannot be read completely,
+    or the sheet or one of the ``required`` columns is missing.  A sheet has at most
+    1,048,576 rows by its format, so one workbook fits in a task.
+    """
+    text, texts = [("file_path", T.StringType()), ("row_no", T.LongType())], [(c, T.StringType()) for c in columns]
+    report = [("problem", T.StringType()), ("lacks", T.ArrayType(T.StringType()))]
+    schema = T.StructType([T.StructField(n, t) for n, t in [*text, *texts, *report]])
+    # Typed batches: a column that is empty throughout is still text.
+    arrow = pa.schema({"file_path": pa.string(), "row_no": pa.int64(), **dict.fromkeys(columns, pa.string()),
+                       "problem": pa.string(), "lacks": pa.list_(pa.string())})
 
     def run(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                if not zipfile.is_zipfile(io.BytesIO(content)):
-                    continue  # the download broke off
-                header, out = None, {n: [] for n in names}
-                for sheet_row, cells in decode_workbook(content, sheet):
-                    if header is None:
-                        header = {cells[i]: i for i in cells}
-                        continue
-                    out["file_path"].append(path)
-                    out["row_no"].append(sheet_row - 1)
-                    for c in columns:
-                        out[c].append(cells.get(header.get(c, -1)))
-                    if len(out["row_no"]) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_pydict(out)
-                        out = {n: [] for n in names}
-                if out["row_no"]:
-                    yield pa.RecordBatch.from_pydict(out)
-
-    return run
+                yield from sheet_batches(content, path, columns, sheet, required, arrow)
+
+    return files.select("path", "content").mapInArrow(run, schema)
 
 
 def decode_workbooks(files: DataFrame, columns: list[str], sheet: str | None = None) -> DataFrame:
-    """file_path, row_no and the columns as text of every workbook in ``files`` (``path``, ``content``).
+    """file_path, row_no and the columns as text of every readable workbook in ``files`` (``path``, ``content``).
 
-    A download that broke off is no workbook and gives no rows; its repetition
-    lands as a file of its own.
+    A download that broke off gives no rows; its repetition lands as a file of its own.
     """
-    schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("row_no", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    return files.select("path", "content").mapInArrow(workbook_rows(columns, sheet), schema)
+    return decode_sheets(files, columns, sheet).where("row_no IS NOT NULL").drop("problem", "lacks")
 
 
 def read_workbooks(spark: SparkSession, root: str, columns: list[str], sheet: str | None = None,

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair
+from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, workbooks
 
-MODULES = [pair, history, ledgers, monitor, fingerprint, archive]
+MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks]
 
 
 def _collect() -> dict:

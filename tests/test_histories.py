@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
 
-import pyarrow as pa
 import pytest
 
 from snaptrail.plans import fingerprint, history, ledgers, monitor
 from snaptrail.sources.tables import LEDGER_CHANGES, LEDGER_ENTRIES, REGISTER_TEXT
-from snaptrail.sources.workbook import decode_workbook, workbook_rows
 from tests.builders import landed_file, record, write_tables
 
 DAYS = [dt.date(2025, m, 1) for m in range(1, 6)]
@@ -107,35 +103,3 @@ def test_browsing_and_options(spark, root):
     assert options["added", "run_date"] == ["2024-01-17", ""] and options["modified", "changed_field"] == ["tuition"]
     for value in filter(None, options["added", "run_date"]):
         assert ledgers.facet_filter(spark, root, {"run_date": value}).count() == 3
-
-
-def workbook(sheet: str) -> bytes:
-    """A made-up workbook with a date-styled number, a plain number and a text cell."""
-    head = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    parts = {
-        "xl/workbook.xml": f'<workbook {head} xmlns:r="{rel}"><sheets><sheet name="{sheet}" sheetId="1" r:id="rId1"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                                      '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
-        "xl/styles.xml": f'<styleSheet {head}><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm\\-dd"/></numFmts>'
-                         '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>',
-        "xl/worksheets/sheet1.xml": f'<worksheet {head}><sheetData><row r="1"><c r="A1" s="1"><v>44772</v></c><c r="B1" s="0"><v>44772</v></c>'
-                                    '<c r="C1" t="inlineStr"><is><t>x</t></is></c></row></sheetData></worksheet>',
-    }
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w") as z:
-        for name, text in parts.items():
-            z.writestr(name, text)
-    return out.getvalue()
-
-
-def test_workbook_dates_and_missing_sheets():
-    assert list(decode_workbook(workbook("Programas"), "Programas")) == [(1, {0: "2022-07-30", 1: "44772", 2: "x"})]
-    with pytest.raises(ValueError, match="Programas"):
-        list(decode_workbook(workbook("Portada"), "Programas"))
-
-
-def test_a_download_that_broke_off_gives_no_rows():
-    whole = workbook("Programas")
-    batch = pa.RecordBatch.from_pydict({"path": ["a.xlsx"], "content": [whole[: len(whole) // 2]]})
-    assert list(workbook_rows(["credits"], "Programas")([batch])) == []
