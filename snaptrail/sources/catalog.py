@@ -26,6 +26,16 @@ def folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
+def dated_files(files: DataFrame, stem: str = "registro") -> DataFrame:
+    """``files`` with a valid dated name, with their folder, snapshot_date and version."""
+    pattern = DATED_NAME.format(stem=stem)
+    name = base_name(F.col("file_path"))
+    date = _ymd(F.regexp_extract(name, pattern, 3).cast("int") + 2000, F.regexp_extract(name, pattern, 2), F.regexp_extract(name, pattern, 1))
+    dated = files.filter(name.rlike(pattern)).withColumn("snapshot_date", date).filter(F.col("snapshot_date").isNotNull())
+    version = F.coalesce(F.regexp_extract(name, pattern, 5).try_cast("int"), F.lit(0))
+    return dated.withColumn("version", version).withColumn("folder", folder_of(F.col("file_path")))
+
+
 def snapshot_catalog(files: DataFrame, stem: str = "registro") -> DataFrame:
     """file_path, folder, snapshot_date, version, landed_at, chosen.
 
@@ -33,27 +43,7 @@ def snapshot_catalog(files: DataFrame, stem: str = "registro") -> DataFrame:
     ``landed_at``; undated names and impossible dates are left out; ``chosen``
     marks the highest version of each (folder, snapshot_date).
     """
-    pattern = DATED_NAME.format(stem=stem)
-    per_file = files.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    name = base_name(F.col("file_path"))
-    dated = (
-        per_file.withColumn("_m", name.rlike(pattern))
-        .filter("_m")
-        .withColumn(
-            "snapshot_date",
-            _ymd(
-                F.regexp_extract(name, pattern, 3).cast("int") + 2000,
-                F.regexp_extract(name, pattern, 2),
-                F.regexp_extract(name, pattern, 1),
-            ),
-        )
-        .filter(F.col("snapshot_date").isNotNull())
-        .withColumn(
-            "version",
-            F.coalesce(F.regexp_extract(name, pattern, 5).try_cast("int"), F.lit(0)),
-        )
-        .withColumn("folder", folder_of(F.col("file_path")))
-    )
+    dated = dated_files(files.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")), stem)
     w = Window.partitionBy("folder", "snapshot_date")
     return dated.select(
         "file_path",

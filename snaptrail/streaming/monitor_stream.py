@@ -1,52 +1,94 @@
 """The monitor as a stream over the landing manifest.
 
-Removal is an absence, so only whole snapshots can be compared: the stream
-consumes manifest entries (one per landed workbook) and, in each micro-batch,
-
-1. appends the new entries to the set of seen entries (repeats are harmless,
-   the catalogue keeps one row per file),
-2. re-catalogues what has been seen and gives every run date a signature:
-   its chosen files and its predecessor's chosen files,
-3. recomputes the enriched change set of every run date whose signature
-   changed (a new date, a late file that becomes some date's predecessor, a
-   higher version of a date) and writes it as a new *epoch* of that run date.
-
-4. when start ledgers are given, rewrites the ledger rows of every restated
-   run date (start rows of that date plus the restated changes, last row per
-   kind, programme and run date) as the same new epoch.  A ledger row's
-   identity includes its run date, so a run's rows live only under its own
-   date and restating a run restates its ledger rows.
-
-Results and ledgers are read as the latest epoch of every run date, so
-superseded rows never show and nothing is deleted or overwritten.  A micro-batch that is
-replayed after a failure rewrites the same (run_date, epoch) partitions with
-the same rows, and the Structured Streaming checkpoint makes a restarted
-stream continue after the last committed batch.
+Removal is an absence, so only whole snapshots can be compared.  The stream
+consumes manifest entries (one per landed workbook) in two steps:
+
+1. Spark's state store keeps, for each folder and date, the files that stand
+   for it.  Repeated entries and superseded versions end here; only a changed
+   choice goes on.
+2. Each micro-batch of changed choices restates the runs that they touch: those
+   of their dates and those of the dates that follow.  It reads the choices of
+   these dates and their predecessors, computes the enriched change sets, and
+   writes them as a new *epoch* of each run date, together with the run date's
+   ledger rows and report totals.
+
+A ledger row's identity includes its run date, so a run's rows and totals live
+under its own date, and restating a run replaces exactly its own contribution.
+The earlier ledgers are epoch -1 of their run dates.
+
+Everything is read as the latest epoch of every run date, so superseded rows
+never show and nothing is deleted or overwritten.  A micro-batch that is replayed
+after a failure writes the same (run_date, epoch) partitions with the same rows,
+and the Structured Streaming checkpoint makes a restarted stream continue after
+the last committed batch.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from snaptrail.operators import diff, enrich
 from snaptrail.operators.clean import normalize_snapshot
 from snaptrail.operators.joins import broadcast_if_bounded, checked_broadcast
+from snaptrail.operators.totals import TOTALS, ledger_totals
 from snaptrail.plans.monitor import LEDGER_COLUMNS, LEDGER_SCHEMA, dedup, merge
-from snaptrail.sources.catalog import previous_snapshot, snapshot_catalog
+from snaptrail.sources.catalog import dated_files
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.sources.tables import SNAPSHOT_FILES
 from snaptrail.spec import REGISTER, RegisterSpec
 
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+PARTITION_MODE = "spark.sql.sources.partitionOverwriteMode"
+#: The files that stand for a folder and date from an epoch on.
+CHOICE = T.StructType([T.StructField("folder", T.StringType()), T.StructField("snapshot_date", T.DateType()),
+                       T.StructField("version", T.IntegerType()), T.StructField("files", T.ArrayType(T.StringType()))])
+START = -1
+
 
 def _paths(out: str) -> dict[str, str]:
-    out = out.rstrip("/")
-    return {"seen": f"{out}/seen", "changes": f"{out}/changes", "epochs": f"{out}/epochs", "ledgers": f"{out}/ledgers",
-            "snapshots": f"{out}/snapshots"}
+    return {name: f"{out.rstrip('/')}/{name}" for name in ("choices", "changes", "epochs", "ledgers", "totals", "snapshots")}
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before is not None else spark.conf.unset(name)
+
+
+class ChosenFiles(StatefulProcessor):
+    """Keeps the highest version of one folder and date, and passes it on when it changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getValueState("chosen", "version int, files array<string>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        version, files = self.kept.get() if self.kept.exists() else (-1, [])
+        known = (version, set(files))
+        version, files = known
+        for batch in rows:
+            for path, number in zip(batch["file_path"], batch["version"], strict=True):
+                if number > version:
+                    version, files = int(number), {path}
+                elif number == version:
+                    files = files | {path}
+        if (version, files) != known:
+            self.kept.update((version, sorted(files)))
+            yield pd.DataFrame({"folder": [key[0]], "snapshot_date": [key[1]], "version": [version], "files": [sorted(files)]})
+
+    def close(self) -> None:
+        pass
 
 
 EPOCH = T.StructField("epoch", T.LongType())
@@ -66,109 +108,119 @@ def latest_epochs(spark: SparkSession, out: str) -> DataFrame:
     return read_ledger(spark, _paths(out)["epochs"], EPOCHS).groupBy("run_date").agg(F.max("epoch").alias("epoch"))
 
 
-def signatures(catalog: DataFrame) -> DataFrame:
-    """run_date, signature: the chosen files of a date and of its predecessor, as one text."""
-    files = catalog.filter("chosen").groupBy("snapshot_date").agg(
-        F.array_join(F.array_sort(F.collect_list("file_path")), "\n").alias("files")
-    )
-    prev = previous_snapshot(catalog).filter(F.col("previous_date").isNotNull())
-    cur = files.select(F.col("snapshot_date").alias("run_date"), F.col("files").alias("cur_files"))
-    old = files.select(F.col("snapshot_date").alias("previous_date"), F.col("files").alias("prev_files"))
-    sig = prev.withColumnRenamed("snapshot_date", "run_date").join(cur, "run_date").join(old, "previous_date", "left")
-    return sig.select(
-        "run_date", "previous_date",
-        F.concat_ws("\n--\n", F.col("previous_date").cast("string"), "cur_files", F.coalesce("prev_files", F.lit("")))
-        .alias("signature"),
-    )
-
-
-def restate(spark: SparkSession, catalog: DataFrame, run_dates: list, rows: DataFrame, lookup_pairs: DataFrame,
-            spec: RegisterSpec = REGISTER, staging: str | None = None) -> DataFrame:
-    """Enriched change rows of the given run dates, from the chosen files of each pair.
-
-    With ``staging`` the cleaned snapshots are written there once and read
-    back, so the branches of the diff do not clean the landed rows again.
+def write_epoch(df: DataFrame, path: str, date: str = "run_date") -> None:
+    """Write the epoch's partitions; a replayed batch writes its own ones again."""
+    with setting(df.sparkSession, PARTITION_MODE, "dynamic"):
+        df.write.mode("overwrite").partitionBy(date, "epoch").parquet(path)
+
+
+def mark(spark: SparkSession, out: str, run_dates: list, epoch: int) -> None:
+    """Publish an epoch of the given run dates."""
+    spark.createDataFrame([(d, epoch) for d in run_dates], EPOCHS).coalesce(1).write.mode("append").parquet(_paths(out)["epochs"])
+
+
+def load_start(spark: SparkSession, out: str, ledgers: DataFrame) -> None:
+    """Store the earlier ledgers and their totals, once."""
+    p = _paths(out)
+    if read_ledger(spark, p["epochs"], EPOCHS).where(F.col("epoch") == START).isEmpty():
+        write_epoch(dedup(ledgers).select(*LEDGER_COLUMNS).withColumn("epoch", F.lit(START)), p["ledgers"])
+        start = read_epoch(spark, p["ledgers"], LEDGER_SCHEMA, START)
+        write_epoch(ledger_totals(start).withColumn("epoch", F.lit(START)), p["totals"])
+        dates = [r["run_date"] for r in start.select("run_date").distinct().collect()]  # one row per run
+        mark(spark, out, dates or [None], START)
+
+
+def read_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch: int) -> DataFrame:
+    return read_ledger(spark, path, T.StructType([*schema.fields, EPOCH])).where(F.col("epoch") == epoch).drop("epoch")
+
+
+def restate(spark: SparkSession, files: dict, pairs: list[tuple], rows: DataFrame, lookup_pairs: DataFrame,
+            spec: RegisterSpec, staging: str) -> DataFrame:
+    """Enriched change rows of ``pairs`` (run date, previous date), from the ``files`` of each date.
+
+    The cleaned snapshots are written to ``staging`` once and read back, so the
+    branches of the diff do not clean the landed rows again.
     """
-    pairs = previous_snapshot(catalog).filter(F.col("snapshot_date").isin(run_dates)).select(
-        F.col("snapshot_date").alias("run_date"), "previous_date").filter(F.col("previous_date").isNotNull())
-    dates = [r[0] for r in pairs.select(F.explode(F.array("run_date", "previous_date"))).distinct().collect()]
-    chosen = catalog.filter("chosen").filter(F.col("snapshot_date").isin(dates)).select("file_path", "snapshot_date", "version")
-    paths = [r[0] for r in chosen.select("file_path").collect()]
-    tagged = rows.filter(F.col("file_path").isin(paths)).join(broadcast_if_bounded(chosen, len(paths)), "file_path")
-    snaps = normalize_snapshot(tagged, spec, len(paths))
-    if staging:
-        snaps.write.parquet(staging)
-        snaps = spark.read.schema(snaps.schema).parquet(staging)
-    return enrich.enrich(diff.diff(snaps, pairs, spec), lookup_pairs, spec)
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, rows: DataFrame, lookup_pairs: DataFrame,
-                  out: str, spec: RegisterSpec = REGISTER, start_ledgers: DataFrame | None = None) -> list:
-    """Absorb one micro-batch of manifest entries; returns the run dates restated."""
+    chosen = [(path, date, version) for date, found in files.items() for path, version in found]
+    dim = broadcast_if_bounded(spark.createDataFrame(chosen, "file_path string, snapshot_date date, version int"), len(chosen))
+    tagged = rows.filter(F.col("file_path").isin([c[0] for c in chosen])).join(dim, "file_path")
+    snaps = normalize_snapshot(tagged, spec, len(chosen))
+    snaps.write.parquet(staging)
+    snaps = spark.read.schema(snaps.schema).parquet(staging)
+    return enrich.enrich(diff.diff(snaps, spark.createDataFrame(pairs, "run_date date, previous_date date"), spec), lookup_pairs, spec)
+
+
+def process_batch(spark: SparkSession, choices: DataFrame, epoch: int, rows: DataFrame, lookup_pairs: DataFrame,
+                  out: str, spec: RegisterSpec = REGISTER) -> list:
+    """Absorb one micro-batch of changed choices; returns the run dates restated."""
     p = _paths(out)
-    before = read_ledger(spark, p["seen"], SNAPSHOT_FILES)
-    entries = batch.select(*SNAPSHOT_FILES.names)
-    catalog = snapshot_catalog(before.unionByName(entries))
-    old = signatures(snapshot_catalog(before)).select("run_date", "signature")
-    new = signatures(catalog).select("run_date", "signature")
-    changed = sorted(r[0] for r in new.join(old, ["run_date", "signature"], "left_anti").collect())
-    if changed:
-        cols = [*diff.change_columns(spec), "division"]
-        # A new staging folder per attempt: a replayed batch never overwrites an earlier attempt's files.
-        staging = f"{p['snapshots']}/{epoch}-{uuid.uuid4().hex[:12]}"
-        restated = restate(spark, catalog, changed, rows, lookup_pairs, spec, staging)
-        result = restated.select(*cols, "lookup_row").withColumn("epoch", F.lit(epoch))
-        prev_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            result.write.mode("overwrite").partitionBy("run_date", "epoch").parquet(p["changes"])
-            if start_ledgers is not None:
-                staged = read_ledger(spark, p["changes"], change_schema(spec)).filter(F.col("epoch") == epoch)
-                ledger_rows(start_ledgers, staged, changed).withColumn("epoch", F.lit(epoch)).write.mode(
-                    "overwrite").partitionBy("run_date", "epoch").parquet(p["ledgers"])
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev_mode)
-        marks = spark.createDataFrame([(d, epoch) for d in changed], "run_date date, epoch long")
-        marks.coalesce(1).write.mode("append").parquet(p["epochs"])
-    # Entries are recorded last: a batch replayed after a failure finds them
-    # missing and recomputes the same restatements.
-    entries.write.mode("append").parquet(p["seen"])
-    return changed
-
-
-def ledger_rows(start_ledgers: DataFrame, changes: DataFrame, run_dates: list) -> DataFrame:
-    """Ledger rows of the given run dates: start rows of those dates, then the changes; last row wins."""
-    start = start_ledgers.filter(F.col("run_date").isin(run_dates))
-    return merge(start, changes.select(*LEDGER_COLUMNS, "file_path", "row_no", "lookup_row")).select(*LEDGER_COLUMNS)
+    write_epoch(choices.withColumn("epoch", F.lit(epoch)), p["choices"], "snapshot_date")
+    known = spark.read.schema(T.StructType([*CHOICE.fields, EPOCH])).parquet(p["choices"])
+    # One row per snapshot date.
+    latest = dict(known.groupBy("snapshot_date").agg(F.max("epoch")).collect())
+    dates = sorted(latest)
+    pairs = [(cur, prev) for prev, cur in zip(dates, dates[1:]) if epoch in (latest[cur], latest[prev])]
+    if not pairs:
+        return []
+    touched = known.where(F.col("snapshot_date").isin(list({d for pair in pairs for d in pair})))
+    standing = touched.groupBy("snapshot_date", "folder").agg(F.max_by(F.struct("version", "files"), "epoch").alias("c"))
+    files: dict = {}
+    for r in standing.select("snapshot_date", "c.*").collect():  # one row per folder and touched date
+        files.setdefault(r["snapshot_date"], []).extend((path, r["version"]) for path in r["files"])
+
+    # A new staging folder per attempt: a replayed batch never overwrites an earlier attempt's files.
+    staging = f"{p['snapshots']}/{epoch}-{uuid.uuid4().hex[:12]}"
+    restated = restate(spark, files, pairs, rows, lookup_pairs, spec, staging)
+    write_epoch(restated.select(*diff.change_columns(spec), "division", "lookup_row").withColumn("epoch", F.lit(epoch)), p["changes"])
+    run_dates = [cur for cur, _ in pairs]
+    # The start rows of these run dates, then the changes; the last row of an identity wins.
+    start = read_epoch(spark, p["ledgers"], LEDGER_SCHEMA, START).where(F.col("run_date").isin(run_dates))
+    changes = read_ledger(spark, p["changes"], change_schema(spec)).where(F.col("epoch") == epoch)
+    ledger = merge(start, changes.select(*LEDGER_COLUMNS, "file_path", "row_no", "lookup_row")).select(*LEDGER_COLUMNS)
+    write_epoch(ledger.withColumn("epoch", F.lit(epoch)), p["ledgers"])
+    write_epoch(ledger_totals(read_epoch(spark, p["ledgers"], LEDGER_SCHEMA, epoch)).withColumn("epoch", F.lit(epoch)), p["totals"])
+    mark(spark, out, run_dates, epoch)
+    return run_dates
 
 
 def start(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs: DataFrame, out: str,
           checkpoint: str, spec: RegisterSpec = REGISTER, files_per_batch: int = 1,
           start_ledgers: DataFrame | None = None) -> StreamingQuery:
     """Start the stream over manifest files under ``manifest_path`` and process what is available."""
+    load_start(spark, out, spark.createDataFrame([], LEDGER_SCHEMA) if start_ledgers is None else start_ledgers)
     manifests = spark.readStream.schema(SNAPSHOT_FILES).option("maxFilesPerTrigger", files_per_batch).parquet(manifest_path)
+    entries = dated_files(manifests).select("folder", "snapshot_date", "file_path", "version")
+    choices = entries.groupBy("folder", "snapshot_date").transformWithStateInPandas(ChosenFiles(), CHOICE, "Update", "None")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, rows, lookup_pairs, out, spec, start_ledgers)
+        process_batch(spark, batch, batch_id, rows, lookup_pairs, out, spec)
 
-    return (manifests.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with setting(spark, *STATE_STORE):
+        return (choices.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
-def current_changes(spark: SparkSession, out: str, spec: RegisterSpec = REGISTER) -> DataFrame:
-    """The latest epoch of every run date's change set; empty before the first change."""
-    changes = read_ledger(spark, _paths(out)["changes"], change_schema(spec))
+def current(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
+    """The latest epoch of every run date of a stored table."""
     # One row per run date.
-    current = changes.join(checked_broadcast(latest_epochs(spark, out)), ["run_date", "epoch"])
-    return current.select(*diff.change_columns(spec), "division")
+    epochs = checked_broadcast(latest_epochs(spark, out).withColumnsRenamed({"run_date": "_date", "epoch": "_epoch"}))
+    rows = read_ledger(spark, _paths(out)[table], schema)
+    return rows.join(epochs, F.col("run_date").eqNullSafe(F.col("_date")) & (F.col("epoch") == F.col("_epoch")), "left_semi")
+
+
+def current_changes(spark: SparkSession, out: str, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """The change set of every run date as it stands; empty before the first change."""
+    return current(spark, out, "changes", change_schema(spec)).select(*diff.change_columns(spec), "division")
+
+
+def current_ledgers(spark: SparkSession, out: str) -> DataFrame:
+    """The ledgers after the stream: the earlier ones, and the rows of every run as it stands."""
+    return current(spark, out, "ledgers", T.StructType([*LEDGER_SCHEMA.fields, EPOCH])).select(*LEDGER_COLUMNS)
 
 
-def current_ledgers(spark: SparkSession, out: str, start_ledgers: DataFrame) -> DataFrame:
-    """Ledgers after the stream: start rows of run dates never restated, plus the latest epoch of the others."""
-    epochs = checked_broadcast(latest_epochs(spark, out))
-    restated = read_ledger(spark, _paths(out)["ledgers"], T.StructType([*LEDGER_SCHEMA.fields, EPOCH])).join(epochs, ["run_date", "epoch"])
-    untouched = start_ledgers.join(epochs.select("run_date"), "run_date", "left_anti")
-    return dedup(untouched).select(*LEDGER_COLUMNS).unionByName(restated.select(*LEDGER_COLUMNS))
+def current_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals behind the report pages as they stand (see ``operators.totals``)."""
+    return current(spark, out, "totals", T.StructType([*TOTALS.fields, EPOCH])).select(*TOTALS.names)
 
 
 def run_monitor_stream(spark: SparkSession, manifest_path: str, rows: DataFrame, lookup_pairs: DataFrame, out: str,
