@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, workbooks
+from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, spans, workbooks
 from snaptrail.session import build_session
 
-MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks]
+MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks, spans]
 
 
 def jobs() -> dict:

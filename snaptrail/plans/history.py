@@ -171,3 +171,28 @@ def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
     return every.join(totals, group, "left").join(fresh, group, "left").select(
         *group, *[F.coalesce(c, zero).alias(c) for c in ("rows", "missing", "distinct_values")],
         F.when(F.col("later"), F.coalesce("new_values", zero)).alias("new_values"))
+
+
+def offer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot date, division and degree level, with totals: programmes, institutions and median tuition.
+
+    A programme stands for its first row.  One whose field has two divisions
+    counts in both, and once in every total.
+    """
+    land = Landing(spark, root, SPEC)
+    measured = ["institution_code", "tuition", "degree_level"]
+    snaps = land.snapshots(columns=[SPEC.key, SPEC.lookup_field, *measured], materialize=False)
+    programmes = stored(diff.first_rows(snaps, SPEC), "programmes")
+    divided = enrich.enrich(programmes, land.lookup_pairs, SPEC).select("snapshot_date", SPEC.key, "division", *measured).distinct()
+    figures = [F.count("*").alias("programmes"), F.count_distinct("institution_code").alias("institutions"),
+               F.median(F.col("tuition").cast("double")).alias("median_tuition")]
+
+    def by(rows: DataFrame, division: str) -> DataFrame:
+        """Figures per level and over all levels, for each of the divisions of ``rows`` or all together."""
+        parts = ["snapshot_date", "division", "degree_level"]
+        rows = rows.withColumn("division", F.lit(None).cast("string")) if division == "all" else rows
+        sets = rows.groupingSets([[F.col(p) for p in parts], [F.col(p) for p in parts[:2]]], *parts)
+        return sets.agg((F.grouping("degree_level") == 1).alias("all_levels"), *figures).withColumn("all_divisions", F.lit(division == "all"))
+
+    out = by(divided, "each").unionByName(by(programmes, "all"))
+    return out.select("snapshot_date", "division", "degree_level", "all_divisions", "all_levels", "programmes", "institutions", "median_tuition")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, workbooks
+from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, spans, workbooks
 
-MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks]
+MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks, spans]
 
 
 def _collect() -> dict:
