@@ -45,9 +45,13 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, rows: Iterable[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 0.1, beta: float = 1.0,
-            l1: float = 1.0, l2: float = 1.0) -> ToxicityModel:
-        """FTRL-proximal over rows of distinct feature numbers and a label (0 or 1)."""
+    def fit(cls, rows: Iterable[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 0.3, beta: float = 1.0,
+            l1: float = 6.0, l2: float = 1.0) -> ToxicityModel:
+        """FTRL-proximal over rows of distinct feature numbers and a label (0 or 1).
+
+        The L1 penalty is high because a text has few toxic words among hundreds: a lower one
+        lets the other words of the training texts take over part of the evidence.
+        """
         size = (1 << BITS) + 1  # the last one is the bias
         z, n = np.zeros(size), np.zeros(size)
         rows = [(np.append(x, size - 1), y) for x, y in rows]
@@ -84,7 +88,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
     (0 or 1; rows with null are ignored, of repeated labels the highest counts).
-    Without labels every text scores one half.
+    Without labels every text scores one half.  A null or empty text has no
+    features and scores what the model expects of any text.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = max_rows / max(1, marked.count())
@@ -99,7 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
         return ToxicityModel.fit((np.frombuffer(x, np.int32), y) for x, y in zip(rows["x"], rows["toxic"], strict=True))
 
     # The sample is bounded, so it is the side to send to all tasks.
-    sample = docs.join(F.broadcast(drawn), "doc_id").select(
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
         F.xxhash64(F.lit(1), "doc_id").alias("order"), distinct("text").alias("x"), "toxic")
     return fitted(sample, fit) or ToxicityModel.fit([])
 

@@ -20,7 +20,7 @@ def test_held_out_precision_and_recall(spark):
         if bad:  # made-up insults, inflected
             parts[rng.randint(0, len(parts) - 1)] = rng.choice(["zorgler", "mublet"]) + rng.choice(["", "a", "en", "ish"])
         texts.append(" ".join(parts))
-    docs = documents(spark, texts + ODD_TEXTS)
+    docs = documents(spark, texts + ODD_TEXTS).withColumn("toxic", F.lit("clash"))
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)] + [(5, None), (10**6, 1)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("unseen"), toxicity_of(spark, model)("text").alias("score")).collect()
@@ -28,10 +28,15 @@ def test_held_out_precision_and_recall(spark):
     hits = sum(a and b for a, b in tested)
     assert hits > 0.9 * sum(a for a, _ in tested) and hits > 0.9 * sum(b for _, b in tested)
     assert len(rows) == len(texts) + len(ODD_TEXTS) and all(0 <= r["score"] <= 1 for r in rows)
-    assert len(model.index) < 20_000
+    assert len(model.index) < 2_000
 
 
 def test_without_labels(spark):
     docs = documents(spark, ["a", None])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r[0] for r in docs.select(toxicity_of(spark, model)("text")).collect()] == [0.5, 0.5]
+
+
+def test_empty_tables(spark):
+    docs, labels = documents(spark, []), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    assert docs.select(toxicity_of(spark, fit_toxicity(docs, labels))("text")).collect() == []
