@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, keep: tuple[str, ...] = ("*",), max_repeats: in
 def curriculum(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus in training order: the columns of ``docs``, one row per copy taken."""
     copies = mix_sources(docs, max_repeats=max_repeats).select("doc", F.explode("positions").alias("position"))
-    return copies.orderBy("position", F.xxhash64("doc")).select("doc.*")
+    return copies.orderBy("position", F.xxhash64("doc.doc_id", "doc.text")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

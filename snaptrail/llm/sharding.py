@@ -18,7 +18,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrail.llm.common import table
@@ -151,6 +152,41 @@ def byte_size(text: str = "text"):
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
 
 
+def stored_place() -> Column:
+    """Where a row of a stored table lies: its file, in the order in which Spark numbered them, and its row there."""
+    number = lambda pattern: F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+    file = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("piece"), F.xxhash64("_metadata.file_path").alias("path"))
+    return F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def read_from_files(docs: DataFrame) -> bool:
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
+def shard_in_order(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``, where the slots of a shard follow the order in which ``docs`` is stored.
+
+    Shards are near equal in bytes.  Only ids and sizes are placed; the texts join
+    their places once.  Columns named ``shard`` and ``slot`` are replaced.
+    """
+    if not read_from_files(docs):
+        docs = stored(docs, "in-order")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    placed = assign_shards(docs.select("doc_id", byte_size().alias("size"), stored_place().alias("place")), "size", shards)
+    placed = placed.select("doc.place", "shard", F.col("doc.place.file").alias("file"))
+    # Rows are numbered within each file, then moved by the shard's rows in the files before.
+    counts = placed.groupBy("file", "shard").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
+    starts = counts.select("file", "shard", (F.sum("n").over(before) - F.col("n")).alias("first"))
+    nth = F.row_number().over(Window.partitionBy("file", "shard").orderBy("place"))
+    slots = placed.withColumn("nth", nth).join(starts, ["file", "shard"]).select("place", "shard", (F.col("first") + F.col("nth") - 1).alias("slot"))
+    return docs.select(F.struct(*kept).alias("doc"), stored_place().alias("place")).join(slots, "place").select("doc.*", "shard", "slot")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document; the shards are near equal in bytes."""
     docs = table(spark, tables_dir, "documents").select(
