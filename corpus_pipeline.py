@@ -41,9 +41,8 @@ def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``; columns of these names are replaced."""
-    sized = docs.drop("shard", "slot").withColumn("_size", sharding.byte_size())
-    return sharding.assign_shards(sized, "_size").select("doc.*", "shard", "slot").drop("_size")
+    """Add ``shard`` and ``slot``; the slots of a shard are in training order."""
+    return sharding.shard_in_order(docs)
 
 
 STAGES = [
