@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from snaptrail.llm import mixing
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 
@@ -31,3 +32,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert ids["mix"] <= ids["decontamination"] and ids["shards"] == ids["mix"]
     assert frames["shards"].count() == frames["mix"].count()
     assert {"shard", "slot"} <= set(frames["shards"].columns)
+
+    # A shard is read in training order: copy k of a document is at the k-th of its positions.
+    mix = mixing.mix_sources(frames["decontamination"], keep=("doc_id",)).select("doc.doc_id", "positions").collect()
+    positions = {r["doc_id"]: r["positions"] for r in mix}
+    by_shard = {}
+    for r in frames["shards"].orderBy("shard", "slot").collect():
+        by_shard.setdefault(r["shard"], []).append(r["doc_id"])
+    for ids_in_order in by_shard.values():
+        last = 0.0
+        for i in ids_in_order:
+            last = min(at for at in positions[i] if at >= last)
