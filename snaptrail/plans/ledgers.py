@@ -65,7 +65,8 @@ def iso_run_date(col: str = "run_date") -> Column:
     return F.coalesce(F.date_format(parse_run_date_expr(col), "yyyy-MM-dd"), F.lit(""))
 
 
-def _display_cols(view: list[str] = DETAIL_VIEW[1:]) -> list[tuple[Column, str]]:
+def detail_texts(view: list[str] = DETAIL_VIEW[1:]) -> list[tuple[Column, str]]:
+    """The columns of a detail view as a search sees them, with their display kinds."""
     out = []
     for c in view:
         if c == "run_date":
@@ -190,7 +191,7 @@ def filtered_count(spark: SparkSession, root: str, selection: dict | None = None
 def search_rows(spark: SparkSession, root: str, query: str = "PÚBLICA") -> DataFrame:
     """Added rows whose joined display text contains the query, ignoring case but not accents."""
     df = entries(spark, root, "added")
-    kept = analytics.search(df, analytics.search_text(_display_cols()), query)
+    kept = analytics.search(df, analytics.search_text(detail_texts()), query)
     return kept.select("ledger_row", "programme_code", "programme_name")
 
 
@@ -434,7 +435,7 @@ def browse_ledgers(spark: SparkSession, root: str, selection: dict | None = None
         if name == "modified" and changed_field:
             df = df.filter(F.startswith("description", F.lit(changed_field)))
         view = MODIFIED_VIEW if name == "modified" else DETAIL_VIEW[1:]
-        df = analytics.search(df, analytics.search_text(_display_cols(view)), query)
+        df = analytics.search(df, analytics.search_text(detail_texts(view)), query)
         value = parse_run_date_expr("run_date") if sort == "run_date" else F.col(sort)
         if dict(df.dtypes)[sort] == "double":
             value = F.nanvl(value, F.lit(None).cast("double"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, spans, workbooks
+from snaptrail.plans import archive, fingerprint, history, ledgers, monitor, pair, spans, views, workbooks
 
-MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks, spans]
+MODULES = [pair, history, ledgers, monitor, fingerprint, archive, workbooks, spans, views]
 
 
 def _collect() -> dict:
