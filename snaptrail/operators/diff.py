@@ -156,16 +156,20 @@ def describe(columns: list[str], spec: RegisterSpec = REGISTER) -> Column:
     return F.when(text == "", F.lit(spec.fallback_description)).otherwise(text)
 
 
+def changed(columns: list[str], spec: RegisterSpec = REGISTER) -> Column:
+    """Whether the two aligned versions differ in at least one watched column that both files have."""
+    found = F.lit(False)
+    for name in spec.watched:
+        found |= differs(F.col(name), F.col(spec.prev(name)), spec.types[name]) & comparable(name, columns, spec)
+    return found
+
+
 def modified(aligned: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
     """Aligned pairs that differ in at least one watched column, with their description.
 
     A column that the file of either row lacks is not compared (see ``LACKS``).
     """
-    cond = None
-    for name in spec.watched:
-        d = differs(F.col(name), F.col(spec.prev(name)), spec.types[name]) & comparable(name, aligned.columns, spec)
-        cond = d if cond is None else (cond | d)
-    return aligned.filter(cond).withColumn("description", describe(aligned.columns, spec))
+    return aligned.filter(changed(aligned.columns, spec)).withColumn("description", describe(aligned.columns, spec))
 
 
 def change_columns(spec: RegisterSpec = REGISTER) -> list[str]:
