@@ -40,10 +40,47 @@ def test_short_items_are_found_as_whole_documents(spark):
     assert {r["doc_id"] for r in decontamination.without_contamination(docs, benchmark).collect()} == {1, 2, 4, 5}
 
 
-def test_empty_tables_and_benchmark_in_parts(spark):
+def found_by_comparing_everything(text: str, item: str) -> bool:
+    """Lay the item over every place of the text and count its words in runs of five with at most one other word."""
+    a, b = text.split(), item.split()
+    agreeing = {}
+    for start in range(-len(b) + 1, len(a)):
+        same = [0 <= start + i < len(a) and a[start + i] == w for i, w in enumerate(b)]
+        runs = [i for i in range(len(b) - 4) if sum(same[i: i + 5]) >= 4]
+        if runs:
+            agreeing[start] = {i + n for i in runs for n in range(5)}
+    places, last = [], None
+    for start in sorted(agreeing):
+        if last is None or start - last > decontamination.SHIFT:
+            places.append(set())
+        places[-1] |= agreeing[start]
+        last = start
+    return max(map(len, places), default=0) >= min(0.8 * len(b), 13)
+
+
+def test_equals_a_comparison_of_everything(spark):
+    rng = random.Random(2)
+    items = [words(rng, rng.randint(5, 40)) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        part = rng.choice(items).split()
+        low = rng.randrange(len(part))
+        part = part[low: low + rng.randint(1, 40)]
+        part = [w if rng.random() > 0.12 else "other" for w in part]
+        texts.append(" ".join([words(rng, rng.randint(1, 30)), *part, words(rng, rng.randint(1, 30))]))
+    texts += texts[:5] + [" ".join([words(rng, 40_000), items[0], words(rng, 40_000)])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, texts).withColumn("print", F.create_map(F.lit("a"), F.lit(1)))
+    expected = sorted((d, i) for d, text in enumerate(texts[:-1]) for i, item in enumerate(items) if found_by_comparing_everything(text, item))
+    found = sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(docs, benchmark).collect())
+    assert found == [*expected, (len(texts) - 1, 0)] and len(expected) > 30
+    left = {r["doc_id"] for r in decontamination.without_contamination(docs, benchmark).select("doc_id").collect()}
+    assert left == set(range(len(texts))) - {d for d, _ in found}
+
+
+def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(i, words(random.Random(i), 20)) for i in range(6)], "item_id long, text string")
-    parts = decontamination.benchmark_parts(benchmark, part_chars=150)
-    assert len(parts) > 1 and sorted(i for p in parts for i in p.ids) == list(range(6))
     docs = documents(spark, ["some words of text that nobody asked for"])
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
+    assert decontamination.without_contamination(docs, benchmark.limit(0)).count() == 1
