@@ -2,7 +2,7 @@
 
 A credit change turns a record into "modified"; any other change is
 invisible.  New and gone fingerprints come from two anti joins on
-(run, fingerprint); a gone record whose key reappears with a new fingerprint
+(run, fingerprint), over many runs only of keys with a changed one; a gone record whose key reappears with a new fingerprint
 is modified and leaves the added and removed sets.
 """
 
@@ -12,39 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions.text import composite_key
-from snaptrail.operators.joins import checked_broadcast
+from snaptrail.operators import diff
+from snaptrail.operators.changed_keys import rows_of_keys
+from snaptrail.session import stored
 from snaptrail.spec import REGISTER, RegisterSpec
 
 
-def fingerprint_sides(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> tuple[DataFrame, ...]:
+def fingerprint_sides(tagged: DataFrame, spec: RegisterSpec = REGISTER) -> tuple[DataFrame, ...]:
     """Current rows, previous rows, and of those the rows that are added, removed and modified.
 
-    Modified are the gone previous rows whose key has a new fingerprint.
+    ``tagged`` are snapshot rows with their ``diff.roles``.  Modified are the gone
+    previous rows whose key has a new fingerprint.
     """
     fp = "fingerprint"
-    p = checked_broadcast(pairs.select("run_date", "previous_date"))
-    s = snaps.withColumn(fp, composite_key(spec.key, spec.fingerprint_field))
-    cur = s.join(p.withColumnRenamed("run_date", "snapshot_date"), "snapshot_date").withColumnRenamed(
-        "snapshot_date", "run_date")
-    prev = s.join(p.withColumnRenamed("previous_date", "snapshot_date"), "snapshot_date").withColumnRenamed(
-        "snapshot_date", "previous_date")
-    prev_fps = s.select(F.col("snapshot_date").alias("previous_date"), fp).distinct()
-    cur_fps = s.select(F.col("snapshot_date").alias("run_date"), fp).distinct()
-    new = cur.join(prev_fps, ["previous_date", fp], "left_anti")
-    gone = prev.join(cur_fps, ["run_date", fp], "left_anti")
+    rows = tagged.withColumn(fp, composite_key(spec.key, spec.fingerprint_field))
+    cur, prev = rows.where("_cur"), rows.where("not _cur")
+    new = cur.join(prev.select("run_date", fp).distinct(), ["run_date", fp], "left_anti")
+    gone = prev.join(cur.select("run_date", fp).distinct(), ["run_date", fp], "left_anti")
     modified = gone.join(new.select("run_date", spec.key).distinct(), ["run_date", spec.key], "left_semi")
     keys = modified.select("run_date", spec.key).distinct()
     added, removed = (side.join(keys, ["run_date", spec.key], "left_anti") for side in (new, gone))
     return cur, prev, added, removed, modified
 
 
+def keys_of_changed_fingerprints(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """run_date, key of every key with a fingerprint that only one snapshot of the pair has."""
+    held = snaps.select("snapshot_date", spec.key, spec.fingerprint_field).distinct().join(diff.roles(pairs), "snapshot_date")
+    sides = held.groupBy("run_date", spec.key, spec.fingerprint_field).agg(F.count("*").alias("_sides"))
+    return sides.where("_sides = 1").select("run_date", spec.key).distinct()
+
+
 def fingerprint_changes(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
     """kind, run_date, source row, values and credits_new: one row per new or gone source row.
 
     A modified row keeps its own old values; ``credits_new`` is that of its key's
     first current row, so the result grows with the rows however often a key repeats.
+    Only the rows of keys with a changed fingerprint are shuffled.  ``snaps`` is read
+    several times: give it stored.
     """
-    cur, _, added, removed, modified = fingerprint_sides(snaps, pairs, spec)
+    keys = stored(keys_of_changed_fingerprints(snaps, pairs, spec), "changed-fingerprints")
+    tagged = rows_of_keys(snaps.join(diff.roles(pairs), "snapshot_date"), keys, spec.key)
+    cur, _, added, removed, modified = fingerprint_sides(tagged, spec)
     credits, names = spec.fingerprint_field, [c for c in spec.names if c in snaps.columns]
     first = cur.groupBy("run_date", spec.key).agg(F.min(F.struct(*spec.order, credits)).alias("_first"))
     modified = modified.join(first, ["run_date", spec.key]).withColumn("credits_new", F.col(f"_first.{credits}"))
@@ -62,7 +70,7 @@ def fingerprint_diff(snaps: DataFrame, pairs: DataFrame, spec: RegisterSpec = RE
     so repeated keys fan out; ``fingerprint_changes`` has one row for each.
     """
     cr = spec.fingerprint_field
-    cur, prev, new, gone, gone_mod = fingerprint_sides(snaps, pairs, spec)
+    cur, prev, new, gone, gone_mod = fingerprint_sides(snaps.join(diff.roles(pairs), "snapshot_date"), spec)
     cols = [*spec.order, *spec.names]
     c_new = cur.select("run_date", spec.key, F.col(cr).alias("credits_new"))
     c_old = prev.select("run_date", spec.key, F.col(cr).alias("credits_old"))

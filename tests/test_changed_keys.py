@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from snaptrail.operators import changed_keys, diff
+from snaptrail.operators import changed_keys, diff, fingerprint
 from snaptrail.plans.snapshots import Landing
 from tests.builders import landed_file, record, write_tables
 from tests.test_digest import as_rows, monthly_files
@@ -35,3 +35,15 @@ def test_rows_of_unchanged_keys_are_left_out(spark, tmp_path):
     assert {(r["programme_code"], r["kind"]) for r in keys.collect()} == {(7, "modified")} and keys.count() == 2
     kept = changed_keys.rows_of_keys(snaps.join(diff.roles(pairs), "snapshot_date"), keys, "programme_code")
     assert {r["programme_code"] for r in kept.collect()} == {7} and kept.count() == 4
+
+
+def test_fingerprints_compare_only_keys_that_changed(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), [r for m in (1, 2, 3) for r in landed_file(
+        f"in/s/registro 01-0{m}-25.xlsx",
+        [record(str(code), tuition=str(m), credits=str(30 + m * (code == 7))) for code in range(1, 101)] + [record("8", credits=str(40 + m // 3))])])
+    land = Landing(spark, root)
+    snaps, pairs = land.snapshots(), land.pairs()
+    keys = fingerprint.keys_of_changed_fingerprints(snaps, pairs)
+    assert sorted((r["run_date"].month, r["programme_code"]) for r in keys.collect()) == [(2, 7), (3, 7), (3, 8)]
+    changes = fingerprint.fingerprint_changes(snaps, pairs).select("kind", "programme_code", "credits", "credits_new")
+    assert sorted(map(tuple, changes.collect())) == [("modified", 7, 31, 32), ("modified", 7, 32, 33), ("modified", 8, 40, 30)]
