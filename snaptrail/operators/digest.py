@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snaptrail.operators import diff
+from snaptrail.operators.changed_keys import diff_changed
 from snaptrail.operators.joins import checked_broadcast
 from snaptrail.session import stored
 from snaptrail.spec import REGISTER, RegisterSpec
@@ -36,11 +36,7 @@ def snapshot_digests(snaps: DataFrame, spec: RegisterSpec = REGISTER, buckets: i
     every key counts once, so none cancels another.
     """
     firsts = diff.first_rows(snaps.select("snapshot_date", *spec.order, spec.key, *spec.watched), spec)
-    values: list = [spec.key]
-    for name in spec.watched:
-        text = isinstance(spec.types[name], T.StringType)
-        # Hashes pass over nulls, so a missing number is hashed as a flag of its own.
-        values += [F.coalesce(name, F.lit(""))] if text else [F.col(name), F.col(name).isNull()]
+    values = [F.col(spec.key), *diff.compared_values(spec)]
     return firsts.groupBy("snapshot_date", bucket_of(spec.key, buckets)).agg(
         F.count("*").alias("keys"), F.bit_xor(F.xxhash64(F.lit("a"), *values)).alias("sum_a"),
         F.bit_xor(F.xxhash64(F.lit("b"), *values)).alias("sum_b"))
@@ -66,7 +62,7 @@ def rows_to_compare(snaps: DataFrame, differing: DataFrame, key: str, buckets: i
 def diff_by_digest(snaps: DataFrame, pairs: DataFrame, digests: DataFrame, spec: RegisterSpec = REGISTER, buckets: int = BUCKETS) -> DataFrame:
     """The rows of ``diff.diff(snaps, pairs)``, from the rows of differing buckets alone."""
     differing = stored(differing_buckets(digests, pairs), "differing")
-    changes = diff.diff(rows_to_compare(snaps, differing, spec.key, buckets), pairs, spec)
+    changes = diff_changed(rows_to_compare(snaps, differing, spec.key, buckets), pairs, spec)
     # A bucket may be there for one of the two pairs of a date only.
     real = checked_broadcast(differing.select("run_date", "bucket"))
     found = changes.withColumn("bucket", bucket_of(spec.key, buckets)).join(real, ["run_date", "bucket"], "left_semi")
