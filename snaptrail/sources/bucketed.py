@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptrail.operators.joins import checked_broadcast
+from snaptrail.session import setting, stored
 from snaptrail.sources.ledger_store import read_ledger
 from snaptrail.spec import REGISTER, RegisterSpec
 
@@ -26,13 +28,32 @@ PARTITION = ["snapshot_date", "files"]
 INDEX = T.StructType([T.StructField("snapshot_date", T.DateType()), T.StructField("files", T.StringType())])
 #: Buckets are fixed for the life of a table: choose them so that one holds some 100 MB of a few snapshots.
 BUCKETS = 64
+#: Rows of one key in one snapshot that may meet in a task.
+MANY_ROWS = 1000
 
 
-def first_row_of_keys(snaps: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
-    """The first row of every key of a snapshot (columns of ``PARTITION``), and ``copies``: how many rows it has."""
+def repeated_keys(snaps: DataFrame, spec: RegisterSpec = REGISTER) -> DataFrame:
+    """Keys with over ``MANY_ROWS`` rows in a snapshot, with the place of the first (``_first``) and their number (``_many``)."""
+    rows = snaps.select(*PARTITION, spec.key, *spec.order)
+    many = rows.groupBy(*PARTITION, spec.key).agg(F.count("*").alias("_many")).where(F.col("_many") > MANY_ROWS)
+    group = [*PARTITION, spec.key, "_many"]
+    repeated = rows.join(checked_broadcast(stored(many, "repeated-keys")), [*PARTITION, spec.key])
+    return repeated.groupBy(*group).agg(F.min(F.struct(*spec.order)).alias("_first"))
+
+
+def first_row_of_keys(snaps: DataFrame, spec: RegisterSpec = REGISTER, buckets: int = BUCKETS) -> DataFrame:
+    """The first row of every key of a snapshot (columns of ``PARTITION``), and ``copies``: how many rows it has.
+
+    Rows are dealt as the buckets are and moved only once for that.  Of keys with
+    many rows the first alone is moved, so none of them fills a task.
+    """
     rest = [*spec.order, *(c for c in spec.names if c != spec.key)]
-    firsts = snaps.groupBy(*PARTITION, spec.key).agg(F.min(F.struct(*rest)).alias("_first"), F.count("*").alias("copies"))
-    return firsts.select(spec.key, *[F.col("_first")[c].alias(c) for c in rest], "copies", *PARTITION)
+    repeated = stored(repeated_keys(snaps, spec), "first-of-repeated")
+    known = snaps.join(checked_broadcast(repeated), [*PARTITION, spec.key], "left")
+    kept = known.where(F.col("_many").isNull() | F.struct(*spec.order).eqNullSafe(F.col("_first")))
+    firsts = kept.repartition(buckets, spec.key).groupBy(*PARTITION, spec.key).agg(
+        F.min(F.struct(*rest)).alias("_row"), F.coalesce(F.max("_many"), F.count("*")).alias("copies"))
+    return firsts.select(spec.key, *[F.col("_row")[c].alias(c) for c in rest], "copies", *PARTITION)
 
 
 def open_table(spark: SparkSession, path: str, spec: RegisterSpec = REGISTER, buckets: int = BUCKETS) -> str:
@@ -64,13 +85,9 @@ def store_snapshots(snaps: DataFrame, path: str, spec: RegisterSpec = REGISTER,
     """
     spark = snaps.sparkSession
     name = open_table(spark, path, spec, buckets)
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         # Dealt as the buckets are, each bucket of a snapshot becomes one file.
-        first_row_of_keys(snaps, spec).repartition(buckets, spec.key).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+        first_row_of_keys(snaps, spec, buckets).write.insertInto(name, overwrite=True)
     snaps.select(*PARTITION).distinct().coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/index")
 
 
